@@ -1,0 +1,50 @@
+"""Heavy hitters in bounded memory with mergeable Misra-Gries summaries.
+
+Each task keeps at most ``capacity`` counters while it streams over its partition in Arrow
+batches; the per-task summaries (at most ``capacity`` rows each) are summed by key in Spark and
+reduced once more to ``capacity`` counters. Every estimate undercounts its item by at most
+N / (capacity + 1), where N is the number of items, and never overcounts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
+    """Misra-Gries reduction: keep the top ``capacity`` counters, less the next largest count."""
+    if len(counts) <= capacity:
+        return counts
+    top = counts.nlargest(capacity + 1)
+    cut = top.iloc[-1]
+    kept = top.iloc[:-1] - cut
+    return kept[kept > 0]
+
+
+def _summaries(capacity: int, item: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        for batch in batches:
+            seen = batch[item].value_counts(dropna=True)
+            counters = _reduce(counters.add(seen, fill_value=0).astype("int64"), capacity)
+        yield pd.DataFrame({item: counters.index.astype(object), "_count": counters.values.astype("int64")})
+    return run
+
+
+def misra_gries(df: DataFrame, item: str, capacity: int) -> DataFrame:
+    """Approximate counts (``item``, ``estimate``) of the at most ``capacity`` heaviest items."""
+    schema = f"`{item}` string, _count bigint"
+    local = df.select(F.col(item).cast("string").alias(item)).mapInPandas(
+        _summaries(capacity, item), schema)
+    merged = local.groupBy(item).agg(F.sum("_count").alias("_count"))
+    # second Misra-Gries reduction over the merged counters: subtract the (capacity+1)-th count,
+    # a single number read from a distributed top-(capacity+1)
+    top = merged.orderBy(F.desc("_count"), F.asc(item)).limit(capacity + 1)
+    n, smallest = top.agg(F.count(F.lit(1)), F.min("_count")).first()
+    cut = smallest if n > capacity else 0
+    return (merged.select(item, (F.col("_count") - F.lit(cut)).alias("estimate"))
+            .where(F.col("estimate") > 0))
