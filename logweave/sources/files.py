@@ -33,14 +33,13 @@ def write_lines(df: DataFrame, path: str) -> None:
     df.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
-# CSV settings that round-trip every value: nulls as unquoted empty fields, empty strings as
-# quoted empty fields, no whitespace trimming, RFC 4180 quote doubling, UTF-8.
+# CSV settings that round-trip every value: nulls as the marker \N, empty strings as quoted empty
+# fields, no whitespace trimming, RFC 4180 quote doubling, UTF-8, values may span lines.
 CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -50,14 +49,15 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Writes ``df`` as CSV files under ``path``, overwriting an earlier run."""
-    (df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower())
-       .csv(path))
+    (df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""')
+       .option("header", str(header).lower()).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              header: bool = False, sep: str = ",") -> DataFrame:
     """Reads CSV with a declared schema; without one every column is a string (``_c0``...)."""
-    reader = spark.read.options(**CSV_OPTIONS).option("sep", sep).option("header", str(header).lower())
+    reader = (spark.read.options(**CSV_OPTIONS).option("emptyValue", "")
+              .option("sep", sep).option("header", str(header).lower()))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
