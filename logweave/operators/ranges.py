@@ -18,15 +18,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.operators.materialize import checkpointed
+
 DEFAULT_BITS = 16          # 65,536 values per bucket
 BROADCAST_MAX_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Marks ``df`` for broadcast when its row count is proven to be at most ``max_rows``;
-    otherwise it is left to a shuffled join (with AQE skew splitting on the other side)."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    otherwise it is left to a shuffled join (with AQE skew splitting on the other side).
+
+    The table is checkpointed first, so counting it and joining it read the same materialized
+    rows instead of computing it twice."""
+    kept = checkpointed(df)
+    n = kept.count()
+    return F.broadcast(kept) if n <= max_rows else kept
 
 
 def interval_index(ranges: DataFrame, lo: str, hi: str, payload: Sequence[str],

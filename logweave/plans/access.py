@@ -16,7 +16,7 @@ from logweave.operators.quarantine import rejected_rows, valid_rows, with_reason
 from logweave.operators.ranges import interval_index, range_lookup, range_overlaps
 from logweave.operators.ranking import top_k_per_group
 from logweave.session import job_dir
-from logweave.sources.files import read_log, read_table
+from logweave.sources.files import read_log, read_table, write_partitioned
 
 GEO_COLUMNS = ["country", "province", "city", "isp", "country_code"]
 REQUEST_COLUMNS = ["access_time", "ip", "ip_num", "host", "path", "agent"]
@@ -103,8 +103,7 @@ def export_geolocated_traffic(lines: DataFrame, ranges: DataFrame, folder: str)
     parsed = parse_access_lines(lines)
     located = geolocate(valid_rows(parsed).select(*REQUEST_COLUMNS), ranges)
     out = located.withColumn("day", utc_date(F.col("access_time"))).select(*EXPORT_COLUMNS)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        .partitionBy("country", "day").parquet(f"{folder}/traffic"))
+    write_partitioned(out, f"{folder}/traffic", ["country", "day"], ["access_time", "ip"])
     write_quarantine(rejected_rows(parsed, "line"), f"{folder}/rejects")
     return spark.read.schema(EXPORT_SCHEMA).parquet(f"{folder}/traffic").select(*EXPORT_COLUMNS)
 

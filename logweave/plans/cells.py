@@ -15,7 +15,7 @@ from logweave.operators.neighbours import ordered_neighbours
 from logweave.operators.quarantine import rejected_rows, valid_rows, with_reason, write_quarantine
 from logweave.operators.ranking import top_k_per_group
 from logweave.session import job_dir
-from logweave.sources.files import read_log
+from logweave.sources.files import read_log, write_partitioned
 
 EVENT_COLUMNS = ["user", "time_packed", "event_time", "station", "flag", "is_entry"]
 
@@ -160,8 +160,7 @@ def ingest_cell_log(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
     clean = (distinct_events(valid_rows(parsed).select(*EVENT_COLUMNS))
              .select("user", "event_time", "station", "flag", "is_entry",
                      utc_date(F.col("event_time")).alias("day")))
-    (clean.write.mode("overwrite").option("partitionOverwriteMode", "static")
-          .partitionBy("day").parquet(f"{folder}/clean"))
+    write_partitioned(clean, f"{folder}/clean", ["day"], ["station", "user", "event_time"])
     rejects = write_quarantine(rejected_rows(parsed, "line"), f"{folder}/rejects")
     back = spark.read.schema(CLEAN_SCHEMA).parquet(f"{folder}/clean")
     return back.select("user", "event_time", "day", "station", "flag", "is_entry"), rejects

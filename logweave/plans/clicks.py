@@ -84,7 +84,7 @@ def export_top_urls(lines: DataFrame, path: str, k: int = 2) -> DataFrame:
     """Writes the ``k`` most-clicked urls of every host with one folder per host and returns the
     rows read back from the folders."""
     ranked = top_urls(lines, hosts=None, k=k)
-    write_by_key(ranked, ["host"], path)
+    write_by_key(ranked, ["host"], path, ["rank"])
     back = lines.sparkSession.read.schema(EXPORT_SCHEMA).parquet(path)
     return back.select("host", "url", "clicks", "rank")
 

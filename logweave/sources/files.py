@@ -63,8 +63,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
-def write_by_key(df: DataFrame, keys: list[str], path: str) -> None:
-    """Writes ``df`` partitioned so that each key value gets its own folder; the rows of one key
-    are gathered into a single task so each folder holds one file."""
-    (df.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "static")
+def write_partitioned(df: DataFrame, path: str, keys: list[str], tiebreak: list[str]) -> None:
+    """Writes ``df`` as a table with one folder per value of ``keys``, replacing earlier contents.
+
+    Rows are range partitioned on ``keys`` followed by ``tiebreak`` columns first: each task then
+    holds a contiguous run of folders, so files per folder stay few, and a folder whose key holds a
+    large share of the rows is split over several tasks by the tiebreak instead of landing on one.
+    The number of writers is fixed (the larger of the cluster's parallelism and the shuffle
+    partition setting) so that small outputs with many folders are still written in parallel.
+    """
+    spark = df.sparkSession
+    writers = max(spark.sparkContext.defaultParallelism,
+                  int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    clustered = df.repartitionByRange(writers, *[F.col(c) for c in keys + tiebreak])
+    (clustered.write.mode("overwrite").option("partitionOverwriteMode", "static")
        .partitionBy(*keys).parquet(path))
+
+
+def write_by_key(df: DataFrame, keys: list[str], path: str, tiebreak: list[str] | None = None) -> None:
+    """Writes ``df`` with each key value in its own folder (see ``write_partitioned``)."""
+    write_partitioned(df, path, keys, tiebreak or [])
