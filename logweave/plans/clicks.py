@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions import field, packed_time, split_fields, url_host
+from logweave.functions import field, packed_time, split_fields, url_host, utc_hour
 from logweave.operators.quarantine import rejected_rows, valid_rows, with_reason, write_quarantine
 from logweave.operators.ranking import top_k_per_group
 from logweave.session import job_dir
@@ -77,6 +77,17 @@ def top_urls(lines: DataFrame, hosts: Sequence[str] | None = DEFAULT_HOSTS, k: i
     return ranked.select("host", "url", "clicks", "rank")
 
 
+def host_click_hours(lines: DataFrame) -> DataFrame:
+    """Clicks per host and UTC hour of click time, showing each host's traffic over the day.
+    Lines without a host or without a real click time are left out."""
+    counted = (valid_rows(parse_click_lines(lines))
+               .where(F.col("click_time").isNotNull())
+               .groupBy("url", utc_hour(F.col("click_time")).alias("hour"))
+               .agg(F.count(F.lit(1)).alias("clicks")))
+    with_host = counted.withColumn("host", url_host(F.col("url"))).where(F.col("host").isNotNull())
+    return with_host.groupBy("host", "hour").agg(F.sum("clicks").alias("clicks"))
+
+
 EXPORT_SCHEMA = "url string, clicks bigint, rank int, host string"
 
 
@@ -118,6 +129,10 @@ def run_top_urls(spark: SparkSession, folder: str) -> DataFrame:
     return top_urls(_lines(spark, folder))
 
 
+def run_host_click_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return host_click_hours(_lines(spark, folder))
+
+
 def run_export_top_urls(spark: SparkSession, folder: str) -> DataFrame:
     return export_top_urls(_lines(spark, folder), job_dir(spark, "export_top_urls", folder))
 
@@ -172,3 +187,13 @@ SELECT host, url, clicks, CAST(rank AS INTEGER) AS rank FROM (
   FROM {_COUNTED} WHERE host IS NOT NULL)
 WHERE rank <= 2
 """
+
+HOST_CLICK_HOURS_SQL = f"""
+SELECT host, hour, CAST(sum(clicks) AS BIGINT) AS clicks FROM (
+  SELECT url, {_HOST} AS host, hour, count(*) AS clicks FROM (
+    SELECT f[2] AS url, date_trunc('hour', try_strptime(f[1], '%Y%m%d%H%M%S')) AS hour FROM {_FIELDS}
+    WHERE len(f) >= 2 AND f[2] <> '' AND regexp_full_match(f[1], '[0-9]{{14}}')
+      AND CAST(substr(f[1], 13, 2) AS INT) < 60)
+  WHERE hour IS NOT NULL GROUP BY url, hour)
+WHERE host IS NOT NULL GROUP BY host, hour
+"""

@@ -20,6 +20,7 @@ EXACT = [
     (clicks.run_host_click_counts, clicks.HOST_CLICK_COUNTS_SQL, ["host", "clicks", "urls"]),
     (clicks.run_top_urls, clicks.TOP_URLS_SQL, ["host", "url", "clicks", "rank"]),
     (clicks.run_export_top_urls, clicks.EXPORT_TOP_URLS_SQL, ["host", "url", "clicks", "rank"]),
+    (clicks.run_host_click_hours, clicks.HOST_CLICK_HOURS_SQL, ["host", "hour", "clicks"]),
     (access.run_parse_access_log, access.REQUESTS_SQL,
      ["access_time", "ip", "ip_num", "host", "path", "agent"]),
     (access.run_ip_numbers, access.IP_NUMBERS_SQL, ["ip", "ip_num"]),
