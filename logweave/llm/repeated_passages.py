@@ -26,18 +26,19 @@ WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
 
 # Anchors that occur in several documents are marked in a bit table of fixed size (16 MB). Anchors
-# that share a slot only cause needless comparisons.
-SLOT_BITS = 27
+# with equal numbers, or in the same slot, only cause needless comparisons.
+ANCHOR_BITS = 31
+SLOTS = 1 << 27
 
 
 def _anchors(words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
-    """Slot of the anchor of every window, and the text that each window belongs to."""
+    """Number of the anchor of every window, and the text that each window belongs to."""
     starts, texts = window_texts(words.offsets, WINDOW_WORDS)
     least = window_hashes(words.hashes, ANCHOR_WORDS)
     for step in (1, 2, 4, 1):  # minimum over 2, 4, 8 and at last 9 sequences
         least = np.minimum(least[:-step], least[step:])
-    slots = least & np.uint64((1 << SLOT_BITS) - 1)
-    return slots[starts].astype(np.int64) if len(starts) else np.zeros(0, np.int64), texts
+    numbers = (least & np.uint64((1 << ANCHOR_BITS) - 1)).astype(np.int64)
+    return numbers[starts] if len(starts) else np.zeros(0, np.int64), texts
 
 
 def _shared_slots(docs: DataFrame) -> np.ndarray:
@@ -47,20 +48,20 @@ def _shared_slots(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for words in hashed_words(batch.column("text")):
-                slots, texts = _anchors(words)
-                new = np.ones(len(slots), bool)
-                new[1:] = (slots[1:] != slots[:-1]) | (texts[1:] != texts[:-1])
+                own, texts = _anchors(words)
+                new = np.ones(len(own), bool)
+                new[1:] = (own[1:] != own[:-1]) | (texts[1:] != texts[:-1])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(slots[new].astype(np.int32)), pa.array(ids[words.first + texts[new]])],
-                    ["slot", "doc_id"])
+                    [pa.array(own[new].astype(np.int32)), pa.array(ids[words.first + texts[new]])],
+                    ["anchor", "doc_id"])
 
-    shared = (docs.mapInArrow(anchors, "slot int, doc_id long").groupBy("slot")
+    shared = (docs.mapInArrow(anchors, "anchor int, doc_id long").groupBy("anchor")
               .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last"))
-    bytes_set = (shared.groupBy(F.expr("slot div 8").alias("byte"))
-                 .agg(F.expr("bit_or(1 << (slot % 8))").alias("bits")).toArrow())
-    table = np.zeros(1 << (SLOT_BITS - 3), np.uint8)
-    table[bytes_set["byte"].to_numpy()] = bytes_set["bits"].to_numpy()
+              .where("first < last").select((F.col("anchor") % SLOTS).alias("slot")))
+    words = (shared.groupBy(F.expr("slot div 64").cast("int").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, slot % 64))").alias("bits")).toArrow())
+    table = np.zeros(SLOTS // 64, np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return table
 
 
@@ -73,8 +74,9 @@ def _candidate_windows(docs: DataFrame, shared_slots: np.ndarray) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for words in hashed_words(batch.column("text")):
-                slots, texts = _anchors(words)
-                chosen = np.flatnonzero(table[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
+                own, texts = _anchors(words)
+                slots = own % SLOTS
+                chosen = np.flatnonzero(table[slots >> 6] >> (slots & 63) & 1)
                 if len(chosen):
                     starts, _ = window_texts(words.offsets, WINDOW_WORDS)
                     hashes = window_hashes(words.hashes, WINDOW_WORDS)[starts[chosen]]
@@ -92,8 +94,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     in very many documents is no burden for a single task.
     """
     windows = _candidate_windows(docs, _shared_slots(docs))
-    first = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("first < last").select("window", "first"))
+    first = windows.groupBy("window").agg(F.min("doc_id").alias("first"))
     return (windows.join(first, "window").where("doc_id > first")
             .groupBy("doc_id").agg(F.collect_set("window").alias("windows")))
 
