@@ -115,6 +115,13 @@ def _cut_after(text: str, middle: int, high: int) -> int:
     return found.end() if found else high
 
 
+def small_slices(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """Cuts batches into short ones, so that little output is held at once."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[str], Column]:
     """Column function from a text to its token ids (``array<int>``); null counts as empty.
 
@@ -125,7 +132,7 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[str], Col
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = BytePairs(shared.value)
-        for texts in batches:
+        for texts in small_slices(batches):
             ids = [pairs.encode(text.as_py() or "") for text in texts]
             ends = np.cumsum([0, *map(len, ids)])
             flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
@@ -142,7 +149,7 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[str], Col
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = BytePairs(shared.value)
-        for lists in batches:
+        for lists in small_slices(batches):
             yield pa.array([pairs.decode(ids.values.to_numpy(zero_copy_only=False))
                             if ids.is_valid else b"" for ids in lists], pa.binary())
 

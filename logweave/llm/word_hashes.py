@@ -16,7 +16,7 @@ import pyarrow as pa
 SEPARATORS = b" \t\n\v\f\r"
 
 # Texts are hashed in pieces of about this many bytes, which bounds the working memory.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
