@@ -49,7 +49,7 @@ class Element:
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.parts: list[str | Element] = []
         self.chars = self.link_chars = 0
-        self.tags = 1
+        self.tags = int(tag == "a" or tag not in INLINE)
 
 
 class PageTree(HTMLParser):
@@ -68,7 +68,7 @@ class PageTree(HTMLParser):
         if tag in ("html", "body"):
             return
         if tag in VOID:
-            self.open.tags += 1
+            self.open.tags += tag not in ("br", "wbr")
             self.open.parts.append(" " if tag in ("br", "hr") else "")
             return
         if tag in ENDS_PARAGRAPH:
@@ -125,8 +125,8 @@ class PageTree(HTMLParser):
 
 
 def density(element: Element) -> float:
-    """Characters outside links per tag."""
-    return (element.chars - element.link_chars) / element.tags
+    """Characters outside links per tag. Tags for emphasis and line breaks do not count."""
+    return (element.chars - element.link_chars) / max(element.tags, 1)
 
 
 def main_element(page: PageTree) -> Element:

@@ -81,7 +81,8 @@ def made_up_findings(dictionary: set[str], rows: int = 1_200) -> list[tuple[str,
     are any.
     """
     draw = random.Random(4)
-    words = sorted(dictionary) or ["word", "name", "value"]
+    words = [word for word in sorted(dictionary)
+             if not CREDENTIAL_WORDS.search(word) and not OTHER_WORDS.search(word)] or ["word", "name"]
     hexes, digits = "0123456789abcdef", "0123456789"
     mixed = digits + "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
