@@ -21,18 +21,6 @@ from pyspark.sql import functions as F
 from logweave.operators.materialize import checkpointed
 
 DEFAULT_BITS = 16          # 65,536 values per bucket
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Marks ``df`` for broadcast when its row count is proven to be at most ``max_rows``;
-    otherwise it is left to a shuffled join (with AQE skew splitting on the other side).
-
-    The table is checkpointed first, so counting it and joining it read the same materialized
-    rows instead of computing it twice."""
-    kept = checkpointed(df)
-    n = kept.count()
-    return F.broadcast(kept) if n <= max_rows else kept
 
 
 def interval_index(ranges: DataFrame, lo: str, hi: str, payload: Sequence[str],
@@ -43,27 +31,40 @@ def interval_index(ranges: DataFrame, lo: str, hi: str, payload: Sequence[str],
     spans = ok.select(F.col(lo).alias("_lo"), F.col(hi).alias("_hi"), *payload).withColumn(
         "bucket", F.explode(F.sequence(F.shiftright("_lo", bits), F.shiftright("_hi", bits))))
     bucket_start = F.shiftleft(F.col("bucket"), bits)
-    starts = spans.select("bucket", F.greatest(F.col("_lo"), bucket_start).alias("seg_lo"))
+    interval = F.struct("_lo", "_hi", *payload)
+    starts = spans.select("bucket", F.greatest(F.col("_lo"), bucket_start).alias("seg_lo"),
+                          interval.alias("_w"))
     after = (spans.where(F.shiftright(F.col("_hi") + 1, bits) == F.col("bucket"))
-             .select("bucket", (F.col("_hi") + 1).alias("seg_lo")))
-    points = starts.unionByName(after).distinct()
+             .select("bucket", (F.col("_hi") + 1).alias("seg_lo"),
+                     F.lit(None).cast(starts.schema["_w"].dataType).alias("_w")))
+    points = starts.unionByName(after).groupBy("bucket", "seg_lo").agg(
+        F.max("_w").alias("_w"), F.max("_w._hi").alias("_last"))
     bucket_end = F.shiftleft(F.col("bucket") + 1, bits) - 1
     w = Window.partitionBy("bucket").orderBy("seg_lo")
-    segments = points.withColumn("seg_hi", F.coalesce(F.lead("seg_lo").over(w) - 1, bucket_end))
-    covering = segments.join(spans, "bucket").where(
-        (F.col("_lo") <= F.col("seg_lo")) & (F.col("seg_lo") <= F.col("_hi")))
-    best = F.max(F.struct(F.col("_lo"), F.col("_hi"), *[F.col(c) for c in payload])).alias("_w")
-    winners = covering.groupBy("bucket", "seg_lo", "seg_hi").agg(best)
+    segments = points.select(
+        "bucket", "seg_lo", F.coalesce(F.lead("seg_lo").over(w) - 1, bucket_end).alias("seg_hi"),
+        F.max("_w").over(w).alias("_w"), F.max("_last").over(w).alias("_open"))
+    # The interval that started last wins while it lasts. Only where it has ended and an earlier one
+    # goes on, the earlier ones have to be searched.
+    lasting = segments.where(F.col("_w._hi") >= F.col("seg_lo")).drop("_open")
+    ended = segments.where((F.col("_w._hi") < F.col("seg_lo")) & (F.col("_open") >= F.col("seg_lo")))
+    searched = (ended.drop("_w", "_open").join(spans, "bucket")
+                .where((F.col("_lo") <= F.col("seg_lo")) & (F.col("seg_lo") <= F.col("_hi")))
+                .groupBy("bucket", "seg_lo", "seg_hi").agg(F.max(interval).alias("_w")))
+    winners = lasting.unionByName(searched)
     return winners.select("bucket", "seg_lo", "seg_hi", F.col("_w._lo").alias(lo),
                           F.col("_w._hi").alias(hi), *[F.col(f"_w.{c}").alias(c) for c in payload])
 
 
-def range_lookup(df: DataFrame, point: str, index: DataFrame, bits: int = DEFAULT_BITS,
-                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def range_lookup(df: DataFrame, point: str, index: DataFrame, bits: int = DEFAULT_BITS) -> DataFrame:
     """Left join of ``df`` to an ``interval_index``: every row of ``df`` exactly once, with the
-    index's interval columns, null when no interval contains ``point`` or the point is null."""
-    idx = broadcast_if_small(index, max_broadcast_rows)
-    keyed = df.withColumn("_bucket", F.shiftright(F.col(point), bits))
+    index's interval columns, null when no interval contains ``point`` or the point is null.
+
+    The index is checkpointed, so its size is known when the join is planned. Rows without a point
+    are spread over many negative buckets, which match nothing."""
+    idx = checkpointed(index)
+    nowhere = -1 - F.pmod(F.xxhash64(*df.columns), F.lit(1009))
+    keyed = df.withColumn("_bucket", F.coalesce(F.shiftright(F.col(point), bits).cast("long"), nowhere))
     cond = ((keyed["_bucket"] == idx["bucket"])
             & (keyed[point] >= idx["seg_lo"]) & (keyed[point] <= idx["seg_hi"]))
     return keyed.join(idx, cond, "left").drop("_bucket", "bucket", "seg_lo", "seg_hi")
@@ -83,7 +84,7 @@ def range_overlaps(ranges: DataFrame, key: str, lo: str, hi: str,
          .withColumn("bucket", F.explode(F.sequence(F.shiftright("lo", bits), F.shiftright("hi", bits))))
          .select("bucket", *[F.col(c).alias(f"a_{c}") for c in ("k", "lo", "hi")]))
     b = base.select(F.shiftright("lo", bits).alias("bucket"),
-                    *[F.col(c).alias(f"b_{c}") for c in ("k", "lo", "hi")])
+                    *[F.col(c).alias(f"b_{c}") for c in ("k", "lo", "hi")]).where("b_lo <= b_hi")
     before = ((F.col("a_lo") < F.col("b_lo"))
               | ((F.col("a_lo") == F.col("b_lo")) & (F.col("a_k") < F.col("b_k"))))
     pairs = (a.join(b, "bucket").where(before & (F.col("b_lo") <= F.col("a_hi")))

@@ -1,30 +1,32 @@
 """Random splits and samples, repeatable for a given seed.
 
-``F.rand(seed)`` is deterministic for a given input partitioning, which file scans keep stable
-across reruns. The keyed variants hash a key column instead, so a row's fate does not depend on
-partitioning at all.
+With a ``key``, a row's fate is a hash of its key and of the number of the copy among rows with that
+key, so it does not depend on how the table is partitioned. Without one, ``F.rand(seed)`` is used,
+which only repeats for the same partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _unit(seed: int, key: str | None) -> Column:
+def _with_unit(df: DataFrame, seed: int, key: str | None) -> DataFrame:
+    """Adds ``_unit``, a random number from 0 up to 1."""
     if key is None:
-        return F.rand(seed)
-    h = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))), 1, 8), 16, 10)
-    return h.cast("double") / float(1 << 32)
+        return df.withColumn("_unit", F.rand(seed))
+    copies = Window.partitionBy(key).orderBy(F.xxhash64(*df.columns))
+    hashed = F.xxhash64(F.lit(seed), F.col(key), F.row_number().over(copies))
+    return df.withColumn("_unit", F.pmod(hashed, F.lit(1 << 30)) / float(1 << 30))
 
 
 def with_split_part(df: DataFrame, weights: Sequence[float], seed: int, part_col: str = "part",
                     key: str | None = None) -> DataFrame:
     """Every row exactly once with ``part_col`` = index of the weight it fell into."""
     total = float(sum(weights))
-    u = _unit(seed, key)
+    u = F.col("_unit")
     bounds, acc = [], 0.0
     for w in weights[:-1]:
         acc += w / total
@@ -32,7 +34,7 @@ def with_split_part(df: DataFrame, weights: Sequence[float], seed: int, part_col
     part = F.lit(len(weights) - 1)
     for i in reversed(range(len(bounds))):
         part = F.when(u < bounds[i], F.lit(i)).otherwise(part)
-    return df.withColumn(part_col, part.cast("int"))
+    return _with_unit(df, seed, key).withColumn(part_col, part.cast("int")).drop("_unit")
 
 
 def split(df: DataFrame, weights: Sequence[float], seed: int, key: str | None = None) -> list[DataFrame]:
@@ -47,4 +49,4 @@ def sample(df: DataFrame, fraction: float, seed: int, key: str | None = None) ->
     """Each row kept independently with probability ``fraction``, without replacement."""
     if key is None:
         return df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return df.where(_unit(seed, key) < fraction)
+    return _with_unit(df, seed, key).where(F.col("_unit") < fraction).drop("_unit")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions import field, ipv4_number, packed_time, split_fields, utc_date
+from logweave.operators.materialize import cached
 from logweave.operators.quarantine import rejected_rows, valid_rows, with_reason, write_quarantine
 from logweave.operators.ranges import interval_index, range_lookup, range_overlaps
 from logweave.operators.ranking import top_k_per_group
@@ -92,20 +93,26 @@ def approx_ips_by_country(located: DataFrame, rsd: float = 0.01) -> DataFrame:
 EXPORT_COLUMNS = ["access_time", "day", "ip", "ip_num", "host", "path", "range_lo", "country",
                   "province", "city"]
 EXPORT_SCHEMA = ("access_time timestamp, ip string, ip_num bigint, host string, path string, "
-                 "range_lo bigint, province string, city string, country string, day date")
+                 "range_lo bigint, province string, city string, country_name string, country string, "
+                 "day date")
 
 
 def export_geolocated_traffic(lines: DataFrame, ranges: DataFrame, folder: str) -> DataFrame:
     """Writes geolocated requests as a table partitioned by country and UTC day under
     ``folder/traffic`` (replacing the previous contents, so reruns never duplicate rows) and the
-    invalid lines under ``folder/rejects``. Returns the table as read back."""
+    invalid lines under ``folder/rejects``. Returns the table as read back.
+
+    ``country_name`` in the files holds the country too, since a folder name cannot tell an empty
+    country from none. The lines are parsed once."""
     spark = lines.sparkSession
-    parsed = parse_access_lines(lines)
-    located = geolocate(valid_rows(parsed).select(*REQUEST_COLUMNS), ranges)
-    out = located.withColumn("day", utc_date(F.col("access_time"))).select(*EXPORT_COLUMNS)
-    write_partitioned(out, f"{folder}/traffic", ["country", "day"], ["access_time", "ip"])
-    write_quarantine(rejected_rows(parsed, "line"), f"{folder}/rejects")
-    return spark.read.schema(EXPORT_SCHEMA).parquet(f"{folder}/traffic").select(*EXPORT_COLUMNS)
+    with cached(parse_access_lines(lines)) as parsed:
+        located = geolocate(valid_rows(parsed).select(*REQUEST_COLUMNS), ranges)
+        out = (located.withColumn("day", utc_date(F.col("access_time"))).select(*EXPORT_COLUMNS)
+               .withColumn("country_name", F.col("country")))
+        write_partitioned(out, f"{folder}/traffic", ["country", "day"], ["access_time", "ip"])
+        write_quarantine(rejected_rows(parsed, "line"), f"{folder}/rejects")
+    written = spark.read.schema(EXPORT_SCHEMA).parquet(f"{folder}/traffic")
+    return written.withColumn("country", F.col("country_name")).select(*EXPORT_COLUMNS)
 
 
 def ip_range_overlaps(ranges: DataFrame) -> DataFrame:
@@ -124,7 +131,10 @@ def _located(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
-    return requests(_lines(spark, folder))
+    """Valid lines, parsed; invalid lines are written to the job's quarantine folder."""
+    lines = _lines(spark, folder)
+    write_quarantine(access_rejects(lines), job_dir(spark, "parse_access_log_rejects", folder))
+    return requests(lines)
 
 
 def run_ip_numbers(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +224,7 @@ GROUP BY country, CAST(access_time AS DATE)
 
 EXPORT_GEOLOCATED_TRAFFIC_SQL = f"""
 SELECT access_time, CAST(access_time AS DATE) AS day, ip, ip_num, host, path, range_lo,
-       nullif(country, '') AS country, province, city
+       country, province, city
 FROM ({GEOLOCATE_SQL})
 """
 
@@ -222,7 +232,7 @@ IP_RANGE_OVERLAPS_SQL = """
 SELECT a.start_ip AS a_start_ip, a.lo AS a_lo, a.hi AS a_hi, b.start_ip AS b_start_ip,
        b.lo AS b_lo, b.hi AS b_hi, least(a.hi, b.hi) - b.lo + 1 AS shared
 FROM ip_ranges a JOIN ip_ranges b
-  ON a.lo <= b.lo AND b.lo <= a.hi AND (a.lo < b.lo OR (a.lo = b.lo AND a.start_ip < b.start_ip))
+  ON a.lo <= b.lo AND b.lo <= a.hi AND b.lo <= b.hi AND (a.lo < b.lo OR (a.lo = b.lo AND a.start_ip < b.start_ip))
 UNION ALL
 SELECT start_ip, lo, hi, NULL, NULL, NULL, NULL FROM ip_ranges WHERE lo > hi
 """

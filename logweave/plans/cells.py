@@ -89,9 +89,12 @@ def top_stations_packed(events: DataFrame, k: int = 2) -> DataFrame:
     """Per user, the ``k`` stations with the largest dwell computed on packed time digits over
     every valid line, the way the original job subtracted ``yyyyMMddHHmmss`` numbers (08:24 to
     17:00 gives 87600). All groups take part, balanced or not."""
-    t = F.col("time_packed")
+    # Date and time digits are summed apart: sums of whole numbers would soon leave the bigint range.
+    sign = F.when(F.col("is_entry"), -1).otherwise(1)
+    dates = F.sum(sign * F.expr("time_packed div 1000000"))
     dwell = (events.groupBy("user", "station")
-             .agg(F.sum(F.when(F.col("is_entry"), -t).otherwise(t)).alias("dwell_packed")))
+             .agg((dates * 1_000_000 + F.sum(sign * (F.col("time_packed") % 1_000_000)))
+                  .alias("dwell_packed")))
     ranked = top_k_per_group(dwell, ["user"], [F.desc("dwell_packed"), F.asc("station")], k)
     return ranked.select("user", "station", "dwell_packed", "rank")
 
@@ -171,7 +174,10 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_parse_cell_log(spark: SparkSession, folder: str) -> DataFrame:
-    return cell_events(_lines(spark, folder))
+    """Valid lines, parsed; invalid lines are written to the job's quarantine folder."""
+    lines = _lines(spark, folder)
+    write_quarantine(cell_rejects(lines), job_dir(spark, "parse_cell_log_rejects", folder))
+    return cell_events(lines)
 
 
 def run_cell_log_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,7 +105,10 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_parse_click_log(spark: SparkSession, folder: str) -> DataFrame:
-    return clicks(_lines(spark, folder))
+    """Valid lines, parsed; invalid lines are written to the job's quarantine folder."""
+    lines = _lines(spark, folder)
+    write_quarantine(click_rejects(lines), job_dir(spark, "parse_click_log_rejects", folder))
+    return clicks(lines)
 
 
 def run_click_log_rejects(spark: SparkSession, folder: str) -> DataFrame:

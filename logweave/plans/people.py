@@ -96,11 +96,11 @@ def oldest_people(people: DataFrame, n: int = 2, min_age: int = 20, view: str =
 
 def split_people(people: DataFrame, seed: int = 7, weights=(0.3, 0.7)) -> DataFrame:
     """Every row once, with ``part`` 0 (about 30%) or 1 (about 70%), repeatable for the seed."""
-    return with_split_part(people, list(weights), seed, "part")
+    return with_split_part(people, list(weights), seed, "part", key="id")
 
 
 def sample_people(people: DataFrame, fraction: float = 0.5, seed: int = 7) -> DataFrame:
-    return sample(people, fraction, seed)
+    return sample(people, fraction, seed, key="id")
 
 
 def names_ages(people: DataFrame, scores: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -110,7 +110,7 @@ def names_ages(people: DataFrame, scores: DataFrame) -> tuple[DataFrame, DataFra
 def people_csv_roundtrip(people: DataFrame, path: str) -> DataFrame:
     """Writes headerless CSV and reads it back with the declared schema."""
     write_csv(people.select("id", "name", "age", "height", "friends"), path)
-    return read_csv(people.sparkSession, path, PEOPLE_SCHEMA)
+    return read_csv(people.sparkSession, path, PEOPLE_SCHEMA, escaped=True)
 
 
 def _people(spark: SparkSession, folder: str) -> DataFrame:

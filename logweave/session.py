@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -44,13 +45,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Checkpoints, quarantine folders and written tables of the jobs live below it, so that every
-    executor (and a restarted driver) sees them. Only when the setting is absent, as in a bare
-    local session, a fresh folder is created and registered.
+    executor (and a restarted driver) sees them. Only a local session may leave it unset; it gets
+    a fresh temporary folder. On a cluster an unset setting is an error.
     """
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="logweave-")
         spark.conf.set(CHECKPOINT_CONF, base)
     if not spark.sparkContext.getCheckpointDir():
@@ -58,17 +61,22 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, source: str | None = None, fresh: bool = False) -> str:
+def job_dir(spark: SparkSession, job: str, source: str | None = None, fresh: bool = False,
+            run_id: str | None = None) -> str:
     """A folder for one job's outputs below the shared folder.
 
     ``source`` (for example the input folder) keeps runs over different inputs apart, so a rerun
     over the same input lands on the same folder and overwrites it. ``fresh`` adds a unique
-    suffix, for stream checkpoints that must start from nothing.
+    suffix, for stream checkpoints that must start from nothing; with a ``run_id`` the folder is
+    that run's own instead, and a later call with the same id goes on where it stopped.
     """
     parts = [shared_dir(spark), "logweave", job]
     if source:
-        parts.append(re.sub(r"[^A-Za-z0-9._-]+", "_", source.strip("/")) or "root")
-    if fresh:
+        name = re.sub(r"[^A-Za-z0-9._-]+", "_", source.strip("/"))[-60:] or "root"
+        parts.append(f"{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}")
+    if run_id:
+        parts.append(run_id)
+    elif fresh:
         parts.append(uuid.uuid4().hex[:12])
     return "/".join(parts)
 

@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(where) and files.getFileStatus(where).isDirectory()
+
+
 def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
     """One row per line of a text file or folder of text files, in column ``column``."""
     return spark.read.text(path).withColumnRenamed("value", column)
@@ -34,7 +49,7 @@ def write_lines(df: DataFrame, path: str) -> None:
 
 
 # CSV settings that round-trip every value: nulls as the marker \N, empty strings as quoted empty
-# fields, no whitespace trimming, RFC 4180 quote doubling, UTF-8, values may span lines.
+# fields, no whitespace trimming, RFC 4180 quote doubling, UTF-8.
 CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -43,24 +58,40 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "multiLine": "true",
 }
 
+# Written values never span lines, so large files can be split, and never look like the null marker.
+LINE_ESCAPES = (("\\", "\\s"), ("\r", "\\r"), ("\n", "\\n"))
+
+
+def _replace_strings(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    for name, kind in df.dtypes:
+        if kind == "string":
+            value = F.col(name)
+            for old, new in pairs:
+                value = F.replace(value, F.lit(old), F.lit(new))
+            df = df.withColumn(name, value)
+    return df
+
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
-    """Writes ``df`` as CSV files under ``path``, overwriting an earlier run."""
-    (df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""')
+    """Writes ``df`` as CSV files under ``path``, overwriting an earlier run. Backslashes and line
+    ends in strings are written as ``LINE_ESCAPES``."""
+    (_replace_strings(df, LINE_ESCAPES).write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""')
        .option("header", str(header).lower()).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
-             header: bool = False, sep: str = ",") -> DataFrame:
-    """Reads CSV with a declared schema; without one every column is a string (``_c0``...)."""
+             header: bool = False, sep: str = ",", escaped: bool = False) -> DataFrame:
+    """Reads CSV with a declared schema; without one every column is a string (``_c0``...).
+
+    ``escaped`` restores what ``write_csv`` has escaped; leave it out for files from elsewhere."""
     reader = (spark.read.options(**CSV_OPTIONS).option("emptyValue", "")
               .option("sep", sep).option("header", str(header).lower()))
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    rows = reader.csv(path)
+    return _replace_strings(rows, [(b, a) for a, b in reversed(LINE_ESCAPES)]) if escaped else rows
 
 
 def write_partitioned(df: DataFrame, path: str, keys: list[str], tiebreak: list[str]) -> None:

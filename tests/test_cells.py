@@ -49,8 +49,7 @@ def test_approx_station_users_within_error(spark, sf001):
     got = {(r.station, r.day): r.users_estimate
            for r in cells.run_approx_station_users(spark, sf001).collect()}
     want = {(s, d): n for s, d, n in rows_of_sql(duck(sf001), cells.STATION_USERS_BY_DAY_SQL)}
-    assert set(got) == {(s, __import__("datetime").date.fromisoformat(d)) for s, d in want} or \
-        len(got) == len(want)
+    assert set(got) == {(s, __import__("datetime").date.fromisoformat(d)) for s, d in want}
     for (s, d), n in want.items():
         est = got[(s, __import__("datetime").date.fromisoformat(d))]
         assert abs(est - n) <= max(0.05 * n, 2 if n < 40 else 0)
@@ -74,49 +73,41 @@ def test_visit_quantiles_are_real_values_near_rank(spark, sf001):
             assert ranks and min(abs(k - target) for k in ranks) <= slack
 
 
-# The station log of the original sample: two users, three stations, 20 lines (ids made up).
-SAMPLE = """\
-13800000001,20160327082400,A,1
-13800000002,20160327082500,A,1
-13800000001,20160327170000,A,0
-13800000002,20160327180000,A,0
-13800000002,20160327075000,B,1
-13800000001,20160327075100,B,1
-13800000001,20160327081300,B,0
-13800000002,20160327081000,B,0
-13800000001,20160327175000,B,1
-13800000002,20160327182000,B,1
-13800000001,20160327220000,B,0
-13800000002,20160327230000,B,0
-13800000002,20160327081100,C,1
-13800000001,20160327081200,C,1
-13800000001,20160327081900,C,0
-13800000002,20160327082000,C,0
-13800000001,20160327171000,C,1
-13800000002,20160327180500,C,1
-13800000001,20160327171600,C,0
-13800000002,20160327181500,C,0"""
-
-
-U1, U2 = "13800000001", "13800000002"
-
-
-def _sample(spark, text=SAMPLE):
+def _sample(spark, text):
     return spark.createDataFrame([(x,) for x in text.split("\n")], "line string")
 
 
-def test_packed_top_stations_reproduce_recorded_answer(spark):
+# Made up for this test: three visits of one user and two of another.
+VISITS = """\
+501,20160510082400,P,1
+501,20160510170000,P,0
+501,20160511091500,Q,1
+501,20160511094500,Q,0
+501,20160512200000,Q,1
+501,20160512201000,Q,0
+502,20160510120000,Q,1
+502,20160510123000,Q,0
+502,20160513060000,R,1
+502,20160513073000,R,0"""
+
+
+def test_packed_dwell_subtracts_digits(spark):
     got = {(r.user, r.rank): (r.station, r.dwell_packed)
-           for r in cells.top_stations_packed(cells.cell_events(_sample(spark))).collect()}
-    assert got == {(U1, 1): ("A", 87600), (U1, 2): ("B", 51200),
-                   (U2, 1): ("A", 97500), (U2, 2): ("B", 54000)}
+           for r in cells.top_stations_packed(cells.cell_events(_sample(spark, VISITS))).collect()}
+    assert got == {("501", 1): ("P", 87600), ("501", 2): ("Q", 4000),
+                   ("502", 1): ("R", 13000), ("502", 2): ("Q", 3000)}
+
+
+def test_packed_dwell_of_very_many_entries(spark):
+    events = spark.range(0, 1_200_000, 1, 1).selectExpr(
+        "'8' AS user", "'S' AS station", "20160510082400 AS time_packed", "id < 600000 AS is_entry")
+    assert [r.dwell_packed for r in cells.top_stations_packed(events).collect()] == [0]
 
 
 def test_dwell_in_seconds(spark):
     got = {(r.user, r.station): r.dwell_seconds
-           for r in cells.station_dwell(cells.cell_events(_sample(spark))).collect()}
-    assert got == {(U1, "A"): 30960, (U1, "B"): 16320, (U1, "C"): 780,
-                   (U2, "A"): 34500, (U2, "B"): 18000, (U2, "C"): 1140}
+           for r in cells.station_dwell(cells.cell_events(_sample(spark, VISITS))).collect()}
+    assert got == {("501", "P"): 30960, ("501", "Q"): 2400, ("502", "Q"): 1800, ("502", "R"): 5400}
 
 
 def test_units_rank_differently_and_edge_cases(spark):

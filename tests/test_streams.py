@@ -11,7 +11,7 @@ import pytest
 from logweave.plans import words
 from logweave.sources.jdbc import read_jdbc, upsert_jdbc
 from logweave.streaming import ingest, search, word_counts as wc
-from logweave.streaming.sources import table_stream
+from logweave.streaming.sources import kafka_options, line_stream, table_stream
 from tests.oracle import assert_same, duck
 
 EXACT = [
@@ -111,3 +111,48 @@ def test_watermarked_counts_run(spark, sf001):
     got = search.run_watermarked_search_counts(spark, sf001)
     assert got.columns == ["window_start", "window_end", "term", "searches"]
     assert got.count() > 0
+
+
+def test_messages_later_than_the_watermark_are_dropped(spark, scratch_dir):
+    import datetime as dt
+    day = dt.datetime(2016, 5, 2)
+    # Made-up messages: clock time, term and delivery; the second "late" comes an hour late.
+    sent = [("10:00:00", "[early]", 10, 0), ("12:00:00", "[noon]", 12, 0), ("12:55:00", "[timely]", 13, 0),
+            ("11:50:00", "[late]", 13, 0), ("13:00:00", "[end]", 13, 0)]
+    rows = [(f"{clock},0123456789abcdef,{term},1,1,http://x.example/".encode(), "weblogs", 0, n,
+             day + dt.timedelta(hours=hour, minutes=minute))
+            for n, (clock, term, hour, minute) in enumerate(sent)]
+    feed = spark.createDataFrame(
+        rows, "value binary, topic string, partition int, offset long, timestamp timestamp")
+    got = search.replay_watermarked(feed, scratch_dir, batches=3)
+    assert {r.term for r in got.collect()} == {"early", "noon", "timely", "end"}
+
+
+def test_a_folder_given_as_uri_reads_the_same(spark, sf001, scratch_dir):
+    _release(_stage(sf001, "line_feed", scratch_dir, 1)[0], os.path.join(scratch_dir, "line_feed.parquet"))
+    plain, uri = (sorted(map(tuple, wc.run_running_word_counts(spark, path).collect()))
+                  for path in (scratch_dir, f"file:{scratch_dir}"))
+    assert plain and plain == uri
+
+
+def test_a_run_id_resumes(spark, sf001, scratch_dir):
+    first, second = _stage(sf001, "line_feed", scratch_dir, 2)
+    for path in (first, second):
+        _release(path, os.path.join(scratch_dir, "line_feed.parquet"))
+        got = wc.run_running_word_counts(spark, scratch_dir, run_id="daily")
+    assert_same(got, duck(sf001), words.WORD_COUNTS_SQL, ["word", "count"])
+
+
+def test_text_files_feed_word_counts_with_every_key(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "in"))
+    with open(os.path.join(scratch_dir, "in", "a.txt"), "w") as out:
+        out.write("to be\nor not to be\n")
+    lines = wc.unique_lines(line_stream(spark, "files", path=os.path.join(scratch_dir, "in")), keys=())
+    got = wc.counts_to_table(wc.running_counts(wc.timed_tokens(lines)), ["word"],
+                             os.path.join(scratch_dir, "out"), every_key=True)
+    assert {tuple(r) for r in got.collect()} == {("to", 2), ("be", 2), ("or", 1), ("not", 1)}
+
+
+def test_topic_options_cap_records():
+    options = kafka_options("broker:9092", ["lines", "more"], per_second=5, trigger_seconds=5, partitions=4)
+    assert options["maxOffsetsPerTrigger"] == "100" and options["subscribe"] == "lines,more"
