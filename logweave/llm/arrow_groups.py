@@ -1,4 +1,4 @@
-"""Going through sorted rows group by group inside a task, without holding the whole partition."""
+"""Going through the rows of a task in small parts: short slices, or groups of sorted rows."""
 
 from __future__ import annotations
 
@@ -28,3 +28,10 @@ def arrow_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
             value = keys[start]
     if held:
         yield pa.Table.from_batches(held)
+
+
+def small_slices(batches: Iterable[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """Cuts batches into short ones, so that little is held besides the input."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)

@@ -18,6 +18,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.llm.arrow_groups import small_slices
 from logweave.sources.files import read_table
 
 # Splits a text into the stretches that are encoded separately; belongs to the rank files.
@@ -115,13 +116,6 @@ def _cut_after(text: str, middle: int, high: int) -> int:
     return found.end() if found else high
 
 
-def small_slices(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
-    """Cuts batches into short ones, so that little output is held at once."""
-    for batch in batches:
-        for start in range(0, len(batch), rows):
-            yield batch.slice(start, rows)
-
-
 def encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[str], Column]:
     """Column function from a text to its token ids (``array<int>``); null counts as empty.
 

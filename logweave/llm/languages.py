@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.llm.arrow_groups import small_slices
 from logweave.llm.samples import bounded_sample
 from logweave.llm.word_hashes import PIECE_BYTES, mix, string_bytes
 from logweave.sources.files import read_table
@@ -129,7 +130,7 @@ def language_of(spark: SparkSession, filters: LanguageFilters) -> Callable[[str]
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = LanguageFilters(*shared.value)
         names = np.array([*model.languages, None], object)
-        for texts in batches:
+        for texts in small_slices(batches, 1_000):
             best, scores = np.full(len(texts), -1), np.zeros(len(texts))
             for first, codes, bounds in ngram_codes(texts):
                 having = np.full(len(codes), np.iinfo(np.uint64).max, np.uint64)
