@@ -75,6 +75,12 @@ def traffic_by_province(located: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("ip_num").alias("ips")))
 
 
+def traffic_by_isp(located: DataFrame) -> DataFrame:
+    """Requests per internet provider and UTC day; those without a provider have a null ``isp``."""
+    return (located.groupBy("isp", utc_date(F.col("access_time")).alias("day"))
+            .agg(F.count("*").alias("requests")))
+
+
 def top_hosts_per_country(located: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most requested hosts of each country, ties by host."""
     counts = (located.where(F.col("country").isNotNull())
@@ -149,6 +155,10 @@ def run_traffic_by_province(spark: SparkSession, folder: str) -> DataFrame:
     return traffic_by_province(_located(spark, folder))
 
 
+def run_traffic_by_isp(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic_by_isp(_located(spark, folder))
+
+
 def run_top_hosts_per_country(spark: SparkSession, folder: str) -> DataFrame:
     return top_hosts_per_country(_located(spark, folder))
 
@@ -208,6 +218,11 @@ SELECT country, province, CAST(count(*) AS BIGINT) AS requests,
 FROM ({GEOLOCATE_SQL}) GROUP BY country, province
 """
 
+TRAFFIC_BY_ISP_SQL = f"""
+SELECT isp, CAST(access_time AS DATE) AS day, CAST(count(*) AS BIGINT) AS requests
+FROM ({GEOLOCATE_SQL}) GROUP BY 1, 2
+"""
+
 TOP_HOSTS_PER_COUNTRY_SQL = f"""
 SELECT country, host, requests, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (PARTITION BY country ORDER BY requests DESC, host) AS rank

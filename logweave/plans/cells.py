@@ -122,6 +122,20 @@ def station_visits(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
                     (F.unix_seconds("next.event_time") - F.unix_seconds("event_time")).alias("seconds"))
 
 
+def station_trips(visits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Chains each user's visits into trips: a visit joins the running trip if it starts at most
+    ``gap_seconds`` after the latest exit so far. Times are whole seconds, so half a second is added
+    to the gap to include its end."""
+    stay = F.unix_seconds("left") - F.unix_seconds("entered") + gap_seconds
+    session = F.session_window("entered", F.concat((stay * 1000 + 500).cast("string"), F.lit(" milliseconds")))
+    return (visits.groupBy("user", session)
+            .agg(F.min("entered").alias("started"), F.max("left").alias("ended"),
+                 F.count("*").alias("visits"), F.collect_set("station").alias("stations"))
+            .select("user", "started", "ended",
+                    (F.unix_seconds("ended") - F.unix_seconds("started")).alias("seconds"),
+                    "visits", F.size("stations").cast("long").alias("stations")))
+
+
 def unpaired_station_events(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Entries without an exit and exits without an entry."""
     p = paired_events(events, bucket_seconds).where(~F.col("in_visit"))
@@ -201,6 +215,10 @@ def run_station_visits(spark: SparkSession, folder: str) -> DataFrame:
     return station_visits(cell_events(_lines(spark, folder)))
 
 
+def run_station_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return station_trips(run_station_visits(spark, folder))
+
+
 def run_unpaired_station_events(spark: SparkSession, folder: str) -> DataFrame:
     return unpaired_station_events(cell_events(_lines(spark, folder)))
 
@@ -308,3 +326,15 @@ FROM ({CELL_EVENTS_SQL}) GROUP BY station, CAST(event_time AS DATE)
 INGESTED_CELL_EVENTS_SQL = f"""{_DISTINCT_EVENTS}
 SELECT "user", event_time, CAST(event_time AS DATE) AS day, station, flag, is_entry FROM ev
 """
+
+STATION_TRIPS_SQL = f"""
+WITH v AS ({STATION_VISITS_SQL}),
+o AS (SELECT *, max("left") OVER (PARTITION BY "user" ORDER BY entered, "left", station
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM v),
+t AS (SELECT *, count_if(latest IS NULL OR epoch(entered) > epoch(latest) + 1800) OVER (
+        PARTITION BY "user" ORDER BY entered, "left", station ROWS UNBOUNDED PRECEDING) AS trip FROM o)
+SELECT "user", min(entered) AS started, max("left") AS ended,
+       CAST(epoch(max("left")) - epoch(min(entered)) AS BIGINT) AS seconds,
+       CAST(count(*) AS BIGINT) AS visits, CAST(count(DISTINCT station) AS BIGINT) AS stations
+FROM t GROUP BY "user", trip
+"""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+
 from logweave.operators.ranges import interval_index, range_lookup
 from logweave.operators.sampling import sample, with_split_part
-from logweave.plans import access
+from logweave.plans import access, cells
 from logweave.session import job_dir
 from logweave.sources.files import read_csv, write_csv
+from tests.oracle import assert_same, duck
 
 
 def test_csv_keeps_every_string(spark, scratch_dir):
@@ -46,3 +49,12 @@ def test_export_keeps_an_empty_country(spark, scratch_dir):
 
 def test_folders_of_different_inputs_differ(spark):
     assert job_dir(spark, "job", "/data/a/b") != job_dir(spark, "job", "/data/a_b")
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_trips_and_providers_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(cells.run_station_trips(spark, folder), duck(folder), cells.STATION_TRIPS_SQL,
+                ["user", "started", "ended", "seconds", "visits", "stations"])
+    assert_same(access.run_traffic_by_isp(spark, folder), duck(folder), access.TRAFFIC_BY_ISP_SQL,
+                ["isp", "day", "requests"])
