@@ -87,7 +87,7 @@ def top_stations(events: DataFrame, k: int = 2) -> DataFrame:
 
 def top_stations_packed(events: DataFrame, k: int = 2) -> DataFrame:
     """Per user, the ``k`` stations with the largest dwell computed on packed time digits over
-    every valid line, the way the original job subtracted ``yyyyMMddHHmmss`` numbers (08:24 to
+    every valid line, as older reports subtract ``yyyyMMddHHmmss`` numbers (08:24 to
     17:00 gives 87600). All groups take part, balanced or not."""
     # Date and time digits are summed apart: sums of whole numbers would soon leave the bigint range.
     sign = F.when(F.col("is_entry"), -1).otherwise(1)
