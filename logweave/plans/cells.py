@@ -7,7 +7,7 @@ flag ``1`` is an entry; every other flag is an exit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import field, packed_time, split_fields, utc_date
@@ -136,6 +136,32 @@ def station_trips(visits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
                     "visits", F.size("stations").cast("long").alias("stations")))
 
 
+def station_peak_users(visits: DataFrame) -> DataFrame:
+    """The most users present at once per station and UTC day, and the first moment of it.
+
+    A user is present from the entry until just before the exit, on every day in between. Arrivals
+    and departures are summed per second first, so a station and day has at most 86,401 rows to go
+    through, however many visits there are.
+    """
+    day_seconds = 86_400
+    stays = (visits.select("station", F.unix_seconds("entered").alias("a"), F.unix_seconds("left").alias("b"))
+             .where("b > a")
+             .withColumn("d", F.explode(F.expr(
+                 f"sequence(floor(a / {day_seconds}), floor((b - 1) / {day_seconds}))"))))
+    start = F.greatest("a", F.col("d") * day_seconds)
+    end = F.least("b", (F.col("d") + 1) * day_seconds)
+    changes = (stays.select("station", "d", F.explode(F.array(
+        F.struct(start.alias("at"), F.lit(1).alias("change")),
+        F.struct(end.alias("at"), F.lit(-1).alias("change")))).alias("c"))
+        .groupBy("station", "d", "c.at").agg(F.sum("c.change").alias("change")))
+    present = F.sum("change").over(Window.partitionBy("station", "d").orderBy("at"))
+    return (changes.withColumn("present", present).groupBy("station", "d")
+            .agg(F.max(F.struct("present", (-F.col("at")).alias("before"))).alias("peak"))
+            .select("station", F.date_from_unix_date(F.col("d").cast("int")).alias("day"),
+                    F.col("peak.present").alias("peak_users"),
+                    F.timestamp_seconds(-F.col("peak.before")).alias("peak_at")))
+
+
 def unpaired_station_events(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Entries without an exit and exits without an entry."""
     p = paired_events(events, bucket_seconds).where(~F.col("in_visit"))
@@ -219,6 +245,10 @@ def run_station_trips(spark: SparkSession, folder: str) -> DataFrame:
     return station_trips(run_station_visits(spark, folder))
 
 
+def run_station_peak_users(spark: SparkSession, folder: str) -> DataFrame:
+    return station_peak_users(run_station_visits(spark, folder))
+
+
 def run_unpaired_station_events(spark: SparkSession, folder: str) -> DataFrame:
     return unpaired_station_events(cell_events(_lines(spark, folder)))
 
@@ -338,3 +368,14 @@ SELECT "user", min(entered) AS started, max("left") AS ended,
        CAST(count(*) AS BIGINT) AS visits, CAST(count(DISTINCT station) AS BIGINT) AS stations
 FROM t GROUP BY "user", trip
 """
+
+STATION_PEAK_USERS_SQL = f"""
+WITH v AS (SELECT * FROM ({STATION_VISITS_SQL}) WHERE "left" > entered),
+d AS (SELECT station, entered, "left", CAST(unnest(generate_series(
+        date_trunc('day', entered), "left" - INTERVAL 1 SECOND, INTERVAL 1 DAY)) AS TIMESTAMP) AS day FROM v),
+m AS (SELECT DISTINCT station, day, greatest(entered, day) AS moment FROM d),
+n AS (SELECT m.station, m.day, moment, count(*) AS users
+      FROM m JOIN v ON v.station = m.station AND entered <= moment AND moment < "left" GROUP BY ALL)
+SELECT station, CAST(day AS DATE) AS day, users AS peak_users, moment AS peak_at
+FROM n QUALIFY row_number() OVER (PARTITION BY station, day ORDER BY users DESC, moment) = 1
+"""

@@ -18,6 +18,8 @@ EXACT = [
      ["user", "station", "dwell_packed", "rank"]),
     (cells.run_station_visits, cells.STATION_VISITS_SQL,
      ["user", "station", "entered", "left", "seconds"]),
+    (cells.run_station_peak_users, cells.STATION_PEAK_USERS_SQL,
+     ["station", "day", "peak_users", "peak_at"]),
     (cells.run_unpaired_station_events, cells.UNPAIRED_STATION_EVENTS_SQL,
      ["user", "station", "event_time", "flag", "is_entry"]),
     (cells.run_station_user_counts, cells.STATION_USER_COUNTS_SQL,
@@ -137,3 +139,15 @@ def test_neighbours_cross_time_buckets(spark):
     lines = "1,20160301080000,S,1\n1,20160301110000,S,0\n1,20160301120000,S,1\n1,20160302010000,S,0"
     visits = cells.station_visits(cells.cell_events(_sample(spark, lines)), bucket_seconds=3600)
     assert sorted(v.seconds for v in visits.collect()) == [3 * 3600, 13 * 3600]
+
+
+def test_peak_users_across_midnight(spark):
+    visits = spark.sql("""
+        SELECT 'a' AS station, timestamp '2016-05-01 23:00:00Z' AS entered, timestamp '2016-05-03 00:00:00Z' AS left
+        UNION ALL SELECT 'a', timestamp '2016-05-01 22:00:00Z', timestamp '2016-05-01 23:00:00Z'
+        UNION ALL SELECT 'a', timestamp '2016-05-02 10:00:00Z', timestamp '2016-05-02 10:00:00Z'
+        UNION ALL SELECT 'b', timestamp '2016-05-02 10:00:00Z', timestamp '2016-05-02 10:00:00Z'""")
+    got = cells.station_peak_users(visits).selectExpr(
+        "station", "cast(day as string)", "peak_users", "cast(peak_at as string)").orderBy("day").collect()
+    assert [tuple(row) for row in got] == [("a", "2016-05-01", 1, "2016-05-01 22:00:00"),
+                                           ("a", "2016-05-02", 1, "2016-05-02 00:00:00")]
