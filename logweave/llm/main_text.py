@@ -24,12 +24,18 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
 # Elements that never hold text of the article.
 NO_TEXT = frozenset("aside button canvas datalist dialog footer form head iframe math menu nav "
                     "noscript object script select style svg template textarea title".split())
-# Words in the class or id of such elements.
+# Words in the class or id of such elements. They are only a hint; see ``PageTree._drop_named``.
 NO_TEXT_NAMES = frozenset(
     "ad ads adsense advert advertisement banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
     "notices overlay pager pagination popup promo promoted recommended related replies respond "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Those of them that name elements whose own text can be longer than the article.
+LONG_TEXT_NAMES = frozenset("comment comments consent cookie cookies disqus gdpr modal overlay popup "
+                            "replies respond".split())
+# After these words a name tells what stands in or beside the element, as in "has-sidebar".
+BESIDE = frozenset("has no with without".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A new element of these kinds ends an open one of the same kind.
 CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
@@ -43,13 +49,19 @@ _WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 class Element:
     """An element with the totals of its subtree and its texts and children in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "dropped")
+    __slots__ = ("tag", "parent", "parts", "chars", "own_tags", "tags", "link_chars", "dropped", "names")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, dropped: bool,
+                 names: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.dropped, self.names = tag, parent, dropped, names
         self.parts: list[str | Element] = []
-        self.chars = self.link_chars = 0
-        self.tags = int(tag == "a" or tag not in INLINE)
+        self.chars = self.link_chars = self.tags = 0
+        self.own_tags = int(tag == "a" or tag not in INLINE)
+
+    @property
+    def plain_chars(self) -> int:
+        """Characters outside links."""
+        return self.chars - self.link_chars
 
 
 class PageTree(HTMLParser):
@@ -61,21 +73,22 @@ class PageTree(HTMLParser):
         self.elements = [self.root]
         self.feed(html)
         self.close()
-        for element in reversed(self.elements):
-            self._add_up(element)
+        self._add_up()
+        if any(element.names for element in self.elements):
+            self._drop_named()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
             return
         if tag in VOID:
-            self.open.tags += tag not in ("br", "wbr")
+            self.open.own_tags += tag not in ("br", "wbr")
             self.open.parts.append(" " if tag in ("br", "hr") else "")
             return
         if tag in ENDS_PARAGRAPH:
             self._close({"p"})
         if tag in CLOSES:
             self._close(CLOSES[tag])
-        element = Element(tag, self.open, self.open.dropped or self._no_text(tag, attrs))
+        element = Element(tag, self.open, self.open.dropped or self._no_text(tag), self._names(tag, attrs))
         self.open.parts.append(element)
         self.elements.append(element)
         self.open = element
@@ -97,36 +110,74 @@ class PageTree(HTMLParser):
         if element.parent:
             self.open = element.parent
 
-    def _no_text(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in NO_TEXT:
-            return True
-        if tag in ("article", "main"):
-            return False
+    def _no_text(self, tag: str) -> bool:
         if tag == "header":
             above = self.open
             while above and above.tag != "article":
                 above = above.parent
             return above is None
+        return tag in NO_TEXT
+
+    def _names(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+        """Words of ``NO_TEXT_NAMES`` that name the element. Headings and paragraphs have none, as
+        their ids are often made from their text."""
+        if tag == "p" or tag in HEADINGS or self.open.tag in HEADINGS:
+            return frozenset()
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        return any(word.lower() in NO_TEXT_NAMES for word in _WORD.findall(names))
-
-    @staticmethod
-    def _add_up(element: Element) -> None:
-        """Adds the counts of children, which come later in page order and so are complete."""
-        for part in element.parts:
-            if isinstance(part, str):
-                element.chars += len(part.strip())
-            elif not part.dropped:
-                element.chars += part.chars
-                element.tags += part.tags
-                element.link_chars += part.link_chars
-        if element.tag == "a":
-            element.link_chars = element.chars
+        words = [word.lower() for word in _WORD.findall(names)]
+        return frozenset(word for before, word in zip(["", *words], words)
+                         if word in NO_TEXT_NAMES and before not in BESIDE)
+
+    def _drop_named(self) -> None:
+        """Drops elements by their names, except those around the article.
+
+        An element stays if it is an ``article`` or ``main``, if it holds the largest of these, or if
+        it has most of the page's text outside links. Comments and notices can have that too; they
+        stay only if nothing would be left without them. Names alone never empty a page.
+        """
+        around = set()
+        for tag in ("article", "main"):
+            found = [element for element in self.elements if element.tag == tag and not element.dropped
+                     and not element.names & LONG_TEXT_NAMES]
+            above = max(found, key=lambda element: element.plain_chars, default=None)
+            while above and id(above) not in around:
+                around.add(id(above))
+                above = above.parent
+        most = self.root.plain_chars / 2
+        for never_main in (LONG_TEXT_NAMES, frozenset()):
+            named = []
+            for element in self.elements[1:]:
+                if not element.dropped and (element.parent.dropped or element.names and not (
+                        element.tag in ("article", "main") or id(element) in around
+                        or element.plain_chars > most and not element.names & never_main)):
+                    element.dropped = True
+                    named.append(element)
+            self._add_up()
+            if self.root.chars:
+                return
+            for element in named:
+                element.dropped = False
+            self._add_up()
+
+    def _add_up(self) -> None:
+        """Totals of all elements; children come later in page order, so they are complete first."""
+        for element in reversed(self.elements):
+            element.chars = element.link_chars = 0
+            element.tags = element.own_tags
+            for part in element.parts:
+                if isinstance(part, str):
+                    element.chars += len(part.strip())
+                elif not part.dropped:
+                    element.chars += part.chars
+                    element.tags += part.tags
+                    element.link_chars += part.link_chars
+            if element.tag == "a":
+                element.link_chars = element.chars
 
 
 def density(element: Element) -> float:
     """Characters outside links per tag. Tags for emphasis and line breaks do not count."""
-    return (element.chars - element.link_chars) / max(element.tags, 1)
+    return element.plain_chars / max(element.tags, 1)
 
 
 def main_element(page: PageTree) -> Element:

@@ -51,6 +51,22 @@ def test_main_text(spark):
     assert [(r.text, r.n_chars) for r in extract_main_text(pages).collect()] == [("", 0), ("", 0), ("just text", 9)]
 
 
+def test_main_text_within_named_elements():
+    story = "<p>" + "Words of the story go on. " * 9 + "</p>"
+    body = " ".join(["Words of the story go on."] * 9)
+    for name in ("content has-sidebar", "page social", "comments-open"):
+        side = "<div class='sidebar'><p>Other things to read.</p></div>"
+        assert main_text(f"<div class='{name}'>{story}{side}</div>") == body
+        assert main_text(f"<div class='{name}'><article>{story}</article>{side}</div><p>Tagline</p>") == body
+    headings = ("<h2 id='related-work'>Related work</h2>", "<h2><span id='Social_effects'>Social effects</span></h2>",
+                "<p id='share-of-costs'>Share of costs.</p>")
+    assert main_text(f"<article>{story.join(headings)}</article>") == (
+        f"Related work {body} Social effects {body} Share of costs.")
+    replies = f"<div id='comments'><article class='comment'>{story * 5}</article></div>"
+    assert main_text(f"<div id='post'>{story}</div>{replies}") == body
+    assert main_text(f"<article>{story}</article>{replies}<div class='popup'>{story * 9}</div>") == body
+
+
 def test_languages(spark):
     docs = documents(spark, [ENGLISH * 3, GERMAN * 3, ENGLISH.upper(), GERMAN[:40], "12 !", None, "", "é"],
                      lang=["en", "de", None, None, None, None, None, None])
