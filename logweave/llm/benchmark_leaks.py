@@ -3,7 +3,7 @@
 Windows as long as an item are fingerprinted with SimHash. An index over blocks of the fingerprint
 returns every item within a Hamming radius, and the weighted similarity of the five-word shingles
 decides. Only windows with enough shingles of any item can pass that last test, so no others are
-fingerprinted.
+fingerprinted. A document that is shorter than an item is compared with it as a whole.
 """
 
 from __future__ import annotations
@@ -67,6 +67,13 @@ class ItemIndex:
                          for length, items in self.by_length.items()}
         full = [known for length, known in self.known_of.items() if length >= SHINGLE_WORDS]
         self.known = np.unique(np.concatenate(full)) if full else np.zeros(0, np.uint64)
+        # All distinct shingles of every item, sorted, and the item that each belongs to.
+        distinct = [np.unique(shingles) for shingles in self.shingles]
+        listed = np.concatenate([np.zeros(0, np.uint64), *distinct])
+        order = np.argsort(listed, kind="stable")
+        self.listed = listed[order]
+        self.owners = np.repeat(np.arange(len(ids)), [len(shingles) for shingles in distinct])[order]
+        self.sizes = np.array([len(shingles) for shingles in self.shingles], np.int64)
 
     def within_radius(self, length: int, fingerprint: np.ndarray) -> np.ndarray:
         """All items of ``length`` words whose fingerprint differs in at most ``RADIUS`` bits."""
@@ -77,10 +84,26 @@ class ItemIndex:
         items = np.unique(np.concatenate(found))
         return items[np.bitwise_count(self.prints[items] ^ fingerprint).sum(1) <= RADIUS]
 
+    def longer_items(self, shingles: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Items with more shingles than a whole document that are similar to it all the same."""
+        values, weights = np.unique(shingles, return_counts=True)
+        low = np.searchsorted(self.listed, values)
+        counts = np.searchsorted(self.listed, values, "right") - low
+        at = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        most_shared = np.bincount(self.owners[at], np.repeat(weights, counts), len(self.ids))
+        for item in np.flatnonzero((self.sizes > len(shingles))
+                                   & (most_shared >= LEAST_SIMILARITY * self.sizes)).tolist():
+            alike = weighted_similarity(np.sort(shingles), self.shingles[item])
+            if alike >= LEAST_SIMILARITY:
+                yield item, alike
+
     def leaks_of(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """Item, first word, words and similarity of the passages in one document."""
         long_shingles = window_hashes(hashes, SHINGLE_WORDS)
         hits = np.flatnonzero(_among(long_shingles, self.known))
+        if len(hits) and len(hits) >= LEAST_SIMILARITY * (len(long_shingles) + 1):
+            for item, alike in self.longer_items(long_shingles):
+                yield item, 0, len(hashes), alike
         for length, known in self.known_of.items():
             if length > len(hashes):
                 continue
@@ -133,8 +156,8 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that repeat an item (``item_id``, ``text``).
 
-    A passage has as many words as the item and a similarity of at least 0.8, A-Z counting like
-    a-z. One row per passage; of passages of one item that overlap, the most similar is reported,
+    A passage has as many words as the item, or is the whole document if that is shorter, and has a
+    similarity of at least 0.8, A-Z counting like a-z. One row per passage; of passages of one item that overlap, the most similar is reported,
     and the first of equals. Null and empty texts, on either side, match nothing. An item with
     fewer than five words is one shingle and must occur as it is.
     """

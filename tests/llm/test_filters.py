@@ -124,3 +124,14 @@ def test_benchmark_leaks(spark, short):
     assert got == [(0, 1, 1), (1, 1, 1), (5, 1, 0), (5, 1, 20)] + ([(6, 4, 2)] if short else [])
     assert {r.doc_id for r in without_leaks(docs, table).collect()} == {2, 3, 4} | (set() if short else {6})
     assert find_leaks(docs, table.where("false")).count() == 0
+
+
+def test_benchmark_leaks_in_shorter_documents(spark):
+    words = [f"item{n}" for n in range(30)]
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:5] + ["other"] * 20))],
+                                  "item_id long, text string")
+    # Of the item's 26 shingles 25, 21, 20 and 23 are left.
+    texts = [" ".join(words[1:]), " ".join(words[:25]), " ".join(words[:24]), " ".join(words[:2] + words[3:])]
+    got = {r.doc_id: (r.item_id, r.first_word, r.n_words, round(r.similarity, 3))
+           for r in find_leaks(documents(spark, texts), table).collect()}
+    assert got == {0: (1, 0, 29, 0.962), 1: (1, 0, 25, 0.808), 3: (1, 0, 29, 0.821)}
