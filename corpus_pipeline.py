@@ -1,7 +1,8 @@
 """From raw documents to token ids, one stage at a time.
 
 ``STAGES`` lists the stages in order. Each takes the documents that its predecessor kept, as a table
-that was written and read again, so a failed run can go on from the last finished stage.
+that was written and read again, so a failed run can go on from the last finished stage. The first
+stage numbers the rows, as a ``doc_id`` can be null or shared; the last one drops the numbers.
 """
 
 from __future__ import annotations
@@ -16,41 +17,59 @@ from logweave.llm.byte_pairs import default_ranks_path, load_ranks, tokenize
 from logweave.llm.languages import UNKNOWN, fit_languages, with_language
 from logweave.llm.near_duplicates import near_duplicates
 from logweave.llm.secrets import redact_secrets
+from logweave.operators.materialize import checkpointed
 from logweave.session import job_dir
 from logweave.sources.files import read_table
 
 # Texts with a smaller share of known n-grams are in none of the languages.
 LEAST_LANGUAGE_SCORE = 0.2
 
+ROW = "_row"
+
+
+def with_row_numbers(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored unique number in each row, unless they have one already."""
+    return docs if ROW in docs.columns else checkpointed(
+        docs.withColumn(ROW, F.monotonically_increasing_id()))
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops texts without letters and texts in none of the languages that ``docs`` are labelled with."""
-    judged = with_language(docs, fit_languages(docs.select("doc_id", "text", "lang"), "doc_id"))
+    key = F.coalesce(F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
+    judged = with_language(docs, fit_languages(docs.select(key.alias("doc_id"), "text", "lang"), "doc_id"))
     readable = (F.col("lang_pred") != UNKNOWN) & (
         (F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.length("text") < 20))
-    return judged.where(readable).select(docs.columns)
+    return judged.where(readable).select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Null ids come last; of equal ids the first row counts.
+    """
+    docs = with_row_numbers(docs)
+    groups = near_duplicates(docs.select(F.col(ROW).alias("doc_id"), "text"))
+    rank = F.struct(F.col("id").isNull().alias("no_id"), "id", ROW)
+    kept = (groups.select(F.col("doc_id").alias(ROW), "component_id")
+            .join(docs.select(ROW, F.col("doc_id").alias("id")), ROW)
+            .groupBy("component_id").agg(F.min(rank).alias("first")).select(f"first.{ROW}"))
+    return docs.join(kept, ROW, "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    return without_leaks(docs, read_table(spark, folder, "benchmark"))
+    return without_leaks(with_row_numbers(docs), read_table(spark, folder, "benchmark"), key=ROW)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces credentials in the texts; keeps all documents."""
-    return redact_secrets(docs, path="source").withColumn("n_chars", F.length("text").cast("long"))
+    clean = redact_secrets(with_row_numbers(docs), path="source", key=ROW)
+    return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Adds the token ids of each text."""
-    return tokenize(docs, load_ranks(default_ranks_path()))
+    return tokenize(docs.drop(ROW), load_ranks(default_ranks_path()))
 
 
 STAGES = [

@@ -202,10 +202,14 @@ def _leaks_of_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, LEAKS)
 
 
-def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no passage of an item; a null ``doc_id`` is kept."""
-    leaked = find_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+def without_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` that hold no passage of an item.
+
+    ``key`` names a column of whole numbers that tells the rows apart; where it is null, a row is kept.
+    """
+    leaked = find_leaks(docs.select(F.col(key).alias("doc_id"), "text"), items)
+    return (docs.join(leaked.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti")
+            .select(docs.columns))
 
 
 def run_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,12 +155,13 @@ def find_secrets(docs: DataFrame, path: str | None = None) -> DataFrame:
                     vector_to_array("probability")[1].alias("score")))
 
 
-def redact_secrets(docs: DataFrame, path: str | None = None) -> DataFrame:
+def redact_secrets(docs: DataFrame, path: str | None = None, key: str = "doc_id") -> DataFrame:
     """``docs`` with every credential in ``text`` replaced by a remark; all rows are kept.
 
-    Of rows that repeat a ``doc_id``, each must have the same text.
+    ``key`` names a column of whole numbers that tells the rows apart. Of rows that repeat a key,
+    each must have the same text.
     """
-    places = (find_secrets(docs, path).groupBy("doc_id")
+    places = (find_secrets(docs.withColumn("doc_id", F.col(key)), path).groupBy("doc_id")
               .agg(F.sort_array(F.collect_set(F.struct("first_char", "n_chars"))).alias("_places")))
 
     @F.arrow_udf("string")
@@ -178,7 +179,7 @@ def redact_secrets(docs: DataFrame, path: str | None = None) -> DataFrame:
                 done.append("".join([*parts, text[at:]]))
             yield pa.array(done, pa.string())
 
-    marked = docs.join(places.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left")
+    marked = docs.join(places.withColumnRenamed("doc_id", "_doc"), F.col(key) == F.col("_doc"), "left")
     return marked.withColumn("text", redact("text", "_places")).select(docs.columns)
 
 
