@@ -34,12 +34,18 @@ def with_row_numbers(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops texts without letters and texts in none of the languages that ``docs`` are labelled with."""
+    """Drops texts without letters and texts in none of the languages that ``docs`` are labelled with.
+
+    If no language can be learned from the labels, all texts with letters are kept.
+    """
     key = F.coalesce(F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
-    judged = with_language(docs, fit_languages(docs.select(key.alias("doc_id"), "text", "lang"), "doc_id"))
-    readable = (F.col("lang_pred") != UNKNOWN) & (
-        (F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.length("text") < 20))
-    return judged.where(readable).select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
+    filters = fit_languages(docs.select(key.alias("doc_id"), "text", "lang"), "doc_id")
+    if filters.languages:
+        readable = with_language(docs, filters).where((F.col("lang_pred") != UNKNOWN) & (
+            (F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.length("text") < 20)))
+    else:
+        readable = docs.where(F.col("text").rlike(r"\p{L}"))
+    return readable.select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -38,3 +38,8 @@ def test_rows_without_an_id_of_their_own(run_stages):
     got = sorted((row.doc_id or 0, row.text) for row in done.collect())
     assert len(got) == 5 and secret not in str(got)
     assert [text for doc, text in got if doc] == [story("bird"), story("fish")]
+
+
+def test_texts_without_language_labels(run_stages):
+    done = run_stages([(1, story("fox"), None), (2, "12 !", None), (3, story("dog"), None)])
+    assert sorted(row.doc_id for row in done.collect()) == [1, 3]
