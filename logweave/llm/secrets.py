@@ -1,6 +1,7 @@
 """Finding credentials in documents, with a random forest that removes false positives.
 
-Every long run of letters and digits is a candidate. Commit ids, checksums, record numbers and the
+Every long run of letters and digits is a candidate, and so is every value that is assigned to a name
+like "password", whatever its length and characters. Commit ids, placeholders, checksums, record numbers and the
 like look much the same, so a forest judges each candidate by its length, its changes between kinds
 of characters, the dictionary words in it, the path of the document and the words before it.
 """
@@ -12,6 +13,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,19 @@ from logweave.llm.samples import bounded_sample
 from logweave.sources.files import read_table
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# A name with a credential word in it, then = or : and a value, in quotes or up to the next space.
+# Short words count only where a part of the name begins and ends, so "author" and "monkey" do not.
+_ASSIGNED_NAME = (r"(?:passw|passphrase|passcode|pwd|secret|token|credential|bearer|authorization|"
+                  r"(?-i:(?<![A-Za-z])|(?=[A-Z]))(?:api|auth|key|private|pass)(?-i:(?![a-z])))"
+                  r"[\w-]{0,40}[\"'\])]{0,2}\s{0,3}(?::=|=>|[=:])\s{0,3}(?:(?:basic|bearer)\s+)?")
+ASSIGNED = re.compile(_ASSIGNED_NAME + r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["']?([^\s"']\S*))""",
+                      re.I)
+ASSIGNED_BEFORE = re.compile(_ASSIGNED_NAME + r"[\"']?$", re.I)
+PASSWORD_BEFORE = re.compile(r"(?:passw|passphrase|passcode|pwd|(?<![a-z])pass(?![a-z]))[^\s=:]*\s*[=:]\W*$", re.I)
+# Values that stand for a credential without being one.
+PLACEHOLDER = re.compile(r"\$\{.*|\$\(.*|\$[A-Z_]+|<.*>|\{.*\}|\[.*\]|%\w*%?|[A-Za-z_][\w.]*[(\[].*|(.)\1*|"
+                         r"(?i:none|null|nil|true|false|undefined|required|optional|string|str|text|"
+                         r"change_?me|your\W.*|your_.*)")
 CREDENTIAL_WORDS = re.compile(r"token|secret|passw|pwd|credential|auth|bearer|api|key|private", re.I)
 OTHER_WORDS = re.compile(r"commit|sha|md5|hash|checksum|digest|uuid|guid|version|build|order|invoice|"
                          r"number|account|file|path|branch|ref|id\b", re.I)
@@ -31,7 +46,11 @@ DICTIONARY_ROWS = 5_000
 DICTIONARY_WORDS = 20_000
 REDACTED = "[credential removed]"
 
-FINDINGS = "doc_id long, first_char long, n_chars long, features array<double>"
+FINDINGS = ("doc_id long, first_char long, n_chars long, text_number long, value_at long, "
+            "features array<double>")
+# Places that lie in no longer one.
+WIDEST = ("filter(places, x -> not exists(places, y -> y.n_chars > x.n_chars and y.first_char <= x.first_char "
+          "and y.first_char + y.n_chars >= x.first_char + x.n_chars))")
 
 
 def common_words(docs: DataFrame, key: str = "doc_id") -> set[str]:
@@ -53,6 +72,30 @@ def _dictionary_share(value: str, dictionary: set[str]) -> float:
     return covered / len(value)
 
 
+def candidates_in(text: str) -> Iterator[tuple[int, int, int]]:
+    """Start and end of every candidate, and the start of the assigned value that it lies in, or its
+    own. Long runs within an assigned value are candidates beside the whole value."""
+    spans = []
+    for match in ASSIGNED.finditer(text):
+        start, end = match.span(match.lastindex)
+        if match.lastindex == 3:
+            value = re.split(r"&\w+=", match[3], maxsplit=1)[0]
+            closing = "".join(pair[1] for pair in ("()", "[]", "{}", "<>") if pair[0] not in value)
+            end = start + len(value.rstrip(".,;:\"'`" + closing) or value)
+        spans.append((start, end))
+    yield from ((start, end, start) for start, end in spans)
+    at = 0
+    for match in CANDIDATE.finditer(text):
+        if any(map(str.isdigit, match[0])):
+            start, end = match.span()
+            while at < len(spans) and spans[at][1] <= start:
+                at += 1
+            if at == len(spans) or end <= spans[at][0]:
+                yield start, end, start
+            elif (start, end) != spans[at]:
+                yield start, end, spans[at][0]
+
+
 def _kind(char: str) -> int:
     return char.isdigit() + 2 * char.isupper() + 3 * char.islower()
 
@@ -71,6 +114,11 @@ def features(text: str, start: int, end: int, path: str, dictionary: set[str]) -
         float(bool(CREDENTIAL_WORDS.search(last_words))),
         float(bool(OTHER_WORDS.search(last_words))),
         float(before.endswith(('"', "'", "=", ": "))),
+        float(before.endswith(('"', "'", "=", "= "))),
+        float(bool(ASSIGNED_BEFORE.search(before))),
+        float(bool(PASSWORD_BEFORE.search(before))),
+        float(bool(PLACEHOLDER.fullmatch(value))),
+        sum(not char.isalnum() for char in value) / len(value),
     ]
 
 
@@ -105,6 +153,28 @@ def made_up_findings(dictionary: set[str], rows: int = 1_200) -> list[tuple[str,
             (draw.choice(["token=", "api_key: "]), draw.choice("xX0*-a1").replace("*", "0") * 20 + "0"),
             ("uuid ", "-".join(value(hexes, n, n) for n in (8, 4, 4, 4, 12)))])
         found.append((f"{text} {other[0]}", other[1], draw.choice(["app/main", "tests/data"]), False))
+    # Values of any length and characters after a credential word.
+    letters, signs = mixed[10:], "!@#$%^&*.?+~"
+    for _ in range(rows // 2):
+        text = " ".join(draw.choices(words, k=3))
+        password = draw.choice(["password", "passwd", "pwd", "db_password", "passphrase"])
+        name = draw.choice([password, draw.choice(["token", "api_key", "secret", "client_secret", "key"])])
+        made = draw.choice([
+            "".join(draw.choices(mixed + signs, k=draw.randint(6, 24))),
+            "".join(draw.choices(letters, k=draw.randint(8, 24))),
+            "".join(draw.choices(mixed, k=draw.randint(6, 15))),
+            draw.choice(words).title() + draw.choice(signs) + "".join(draw.choices(digits, k=draw.randint(1, 4)))])
+        found.append((f"{text} {name}{draw.choice([' = ', '=', ': ', ' = \"', ': \"'])}", made, "app/main", True))
+        found.append((f"{text} {password}{draw.choice([' = ', '=', ' = \"', ': \"'])}",
+                      "".join(draw.choices(words, k=draw.randint(1, 3))), "app/main", True))
+        found += [(f"{text} {name}{before}", other, "app/main", False) for before, other in (
+            (": ", draw.choice(words)),
+            (draw.choice([" = ", "=", ": "]), draw.choice([
+                "${" + name.upper() + "}", "$" + name.upper(), f"<{name}>", f"get_{name}()", f'os.environ["{name}"]',
+                "None", "null", "true", "required", "*" * draw.randint(3, 12), "x" * draw.randint(3, 12)])))]
+        found.append((f"{text} {draw.choice(['token', 'key', 'api'])}{draw.choice([' = ', ': '])}",
+                      draw.choice([draw.choice(words), "".join(draw.choices(digits, k=draw.randint(1, 4)))]),
+                      "app/main", False))
     return found
 
 
@@ -131,28 +201,28 @@ def find_secrets(docs: DataFrame, path: str | None = None) -> DataFrame:
     shared = spark.sparkContext.broadcast(dictionary)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows = []
             for doc, text, source in zip(*(batch.column(name) for name in ("doc_id", "text", "path"))):
-                text = text.as_py() or ""
-                for match in CANDIDATE.finditer(text):
-                    if any(map(str.isdigit, match[0])):
-                        start, end = match.span()
-                        rows.append((doc.as_py(), start, end - start, features(
-                            text, start, end, source.as_py() or "", shared.value)))
+                text, number = text.as_py() or "", number + 1
+                rows += [(doc.as_py(), start, end - start, number, value_at, features(
+                             text, start, end, source.as_py() or "", shared.value))
+                         for start, end, value_at in candidates_in(text)]
             if rows:
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(column, pa.int64()) for column in columns[:3]),
-                     pa.array(columns[3], pa.list_(pa.float64()))],
-                    ["doc_id", "first_char", "n_chars", "features"])
+                    [*(pa.array(column, pa.int64()) for column in columns[:5]),
+                     pa.array(columns[5], pa.list_(pa.float64()))],
+                    ["doc_id", "first_char", "n_chars", "text_number", "value_at", "features"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text",
                         (F.col(path).cast("string") if path else F.lit("")).alias("path"))
     found = texts.mapInArrow(candidates, FINDINGS).withColumn("features", array_to_vector("features"))
+    place = F.struct("doc_id", "first_char", "n_chars", vector_to_array("probability")[1].alias("score"))
     return (model.transform(found).where("prediction = 1")
-            .select("doc_id", "first_char", "n_chars",
-                    vector_to_array("probability")[1].alias("score")))
+            .groupBy("text_number", "value_at").agg(F.collect_list(place).alias("places"))
+            .select(F.inline(F.expr(WIDEST))))
 
 
 def redact_secrets(docs: DataFrame, path: str | None = None, key: str = "doc_id") -> DataFrame:

@@ -111,6 +111,19 @@ def test_secrets(spark):
     assert [clean[n] for n in range(1, 6)] == texts[1:6]
 
 
+def test_secrets_after_credential_words(spark):
+    # Made-up passwords and keys, and values that only stand for one.
+    secrets = {'set password = "{}" here': "hunter2!", "pwd: {} is set": "S3cr3t.pw", "password = {}": "correcthorse",
+               '{{"password": "{}"}}': "p@ss w0rd$", "api_key: {}, then": "aB3dE5fG",
+               'my token = "{}"': "9f8a7c6b5d4e3f2a1b0c.9d8e7f6a5b4c3d2e1f0a!"}
+    others = ["password = ${DB_PASSWORD}", "password: required", "The secret: patience and work", "token = None",
+              "password=<password>", "Author: John Smith", "key = 5"]
+    docs = documents(spark, [text.format(value) for text, value in secrets.items()] + others)
+    clean = {r.doc_id: r.text for r in redact_secrets(docs).collect()}
+    assert [clean[n] for n in range(len(clean))] == [text.format(REDACTED) for text in secrets] + others
+    assert find_secrets(docs).count() == len(secrets)
+
+
 @pytest.mark.parametrize("short", [False, True])
 def test_benchmark_leaks(spark, short):
     item = " ".join(f"Item{n}" for n in range(20))
