@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,7 +20,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.samples import bounded_sample
 from logweave.sources.files import read_table
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
@@ -41,9 +41,10 @@ OTHER_WORDS = re.compile(r"commit|sha|md5|hash|checksum|digest|uuid|guid|version
                          r"number|account|file|path|branch|ref|id\b", re.I)
 SAMPLE_PATH = re.compile(r"test|example|sample|fixture|mock|doc", re.I)
 
-# The dictionary comes from about this many documents and holds at most this many words.
-DICTIONARY_ROWS = 5_000
-DICTIONARY_WORDS = 20_000
+# The dictionary holds at most this many words, the most frequent ones of all documents.
+DICTIONARY_WORDS = 100_000
+# A task passes its counts on when it has so many different words.
+COUNTED_WORDS = 200_000
 REDACTED = "[credential removed]"
 
 FINDINGS = ("doc_id long, first_char long, n_chars long, text_number long, value_at long, "
@@ -53,12 +54,25 @@ WIDEST = ("filter(places, x -> not exists(places, y -> y.n_chars > x.n_chars and
           "and y.first_char + y.n_chars >= x.first_char + x.n_chars))")
 
 
-def common_words(docs: DataFrame, key: str = "doc_id") -> set[str]:
-    """The most frequent words of four letters or more in a bounded sample of ``docs``."""
-    words = (bounded_sample(docs.select(key, "text"), key, DICTIONARY_ROWS)
-             .select(F.explode(F.split(F.lower("text"), r"[^a-z]+")).alias("word"))
-             .where(F.length("word").between(4, 12)).groupBy("word").count())
-    top = words.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
+def common_words(docs: DataFrame) -> set[str]:
+    """The most frequent words of 4 to 12 letters in all texts of ``docs``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+
+        word, counts = re.compile(r"(?<![a-z])[a-z]{4,12}(?![a-z])"), Counter()
+        for batch in batches:
+            for text in batch.column("text"):
+                counts.update(word.findall((text.as_py() or "").lower()))
+                if len(counts) >= COUNTED_WORDS:
+                    yield counted()
+                    counts.clear()
+        yield counted()
+
+    words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = words.orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS)
     return {row["word"] for row in top.collect()}
 
 
@@ -76,7 +90,7 @@ def candidates_in(text: str) -> Iterator[tuple[int, int, int]]:
     """Start and end of every candidate, and the start of the assigned value that it lies in, or its
     own. Long runs within an assigned value are candidates beside the whole value."""
     spans = []
-    for match in ASSIGNED.finditer(text):
+    for match in ASSIGNED.finditer(text) if "=" in text or ":" in text else ():
         start, end = match.span(match.lastindex)
         if match.lastindex == 3:
             value = re.split(r"&\w+=", match[3], maxsplit=1)[0]

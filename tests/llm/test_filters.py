@@ -11,7 +11,7 @@ from logweave.llm.benchmark_leaks import find_leaks, without_leaks
 from logweave.llm.languages import fit_languages, with_language
 from logweave.llm.main_text import extract_main_text, main_text
 from logweave.llm.quality_rules import base_measures, judge_quality
-from logweave.llm.secrets import REDACTED, find_secrets, redact_secrets
+from logweave.llm.secrets import REDACTED, common_words, find_secrets, redact_secrets
 from logweave.llm.url_rules import CRAWL_RULES, judge_urls
 
 ENGLISH = "the quick brown fox jumps over the lazy dog and then the other dog runs away with the bone "
@@ -111,6 +111,12 @@ def test_secrets(spark):
     assert [clean[n] for n in range(1, 6)] == texts[1:6]
 
 
+def test_common_words_come_from_all_documents(spark):
+    rare = {f"seldom{letter}" for letter in "abcdefghijklmnopqrst"}
+    texts = ["Often the same"] * 9_980 + [f"often {word}, averyverylongword" for word in rare]
+    assert common_words(documents(spark, texts)) == rare | {"often", "same"}
+
+
 def test_secrets_after_credential_words(spark):
     # Made-up passwords and keys, and values that only stand for one.
     secrets = {'set password = "{}" here': "hunter2!", "pwd: {} is set": "S3cr3t.pw", "password = {}": "correcthorse",
