@@ -70,15 +70,16 @@ def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
-def hashed_words(texts: pa.Array, fold_case: bool = False) -> Iterator[HashedWords]:
+def hashed_words(texts: pa.Array, fold_case: bool = False,
+                 separators: bytes = SEPARATORS) -> Iterator[HashedWords]:
     """Hashes all words of ``texts``, a bounded piece of whole texts at a time.
 
-    ``fold_case`` treats A-Z like a-z. Null and empty texts have no words. Equal words have equal
+    ``fold_case`` treats A-Z like a-z. ``separators`` are the ASCII characters between words. Null and empty texts have no words. Equal words have equal
     hashes in every process; different words collide with a probability of about 2^-64.
     """
     data, offsets = string_bytes(texts)
     is_word = np.ones(256, bool)
-    is_word[list(SEPARATORS)] = False
+    is_word[list(separators)] = False
     codes = _byte_codes(fold_case)
     powers = inverse = None
     first = 0
