@@ -44,6 +44,24 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+class ByteHasher:
+    """Hashes stretches of bytes; equal stretches have equal hashes wherever they are."""
+
+    def __init__(self, fold_case: bool = False):
+        self.codes = _byte_codes(fold_case)
+        self.powers = self.inverse = np.zeros(0, np.uint64)
+
+    def hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of each stretch of ``data`` from one of ``starts`` up to its end in ``ends``."""
+        n = len(data)
+        if len(self.powers) <= n:
+            self.powers = _powers(_BASE, max(n, PIECE_BYTES) + 1)
+            self.inverse = _powers(pow(_BASE, -1, 1 << 64), max(n, PIECE_BYTES) + 1)
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(self.codes[data] * self.powers[:n], out=sums[1:])
+        return mix((sums[ends] - sums[starts]) * self.inverse[starts])
+
+
 @dataclass
 class HashedWords:
     """Words of a run of texts: ``hashes`` of all words, and the first word of each text in
@@ -80,8 +98,7 @@ def hashed_words(texts: pa.Array, fold_case: bool = False,
     data, offsets = string_bytes(texts)
     is_word = np.ones(256, bool)
     is_word[list(separators)] = False
-    codes = _byte_codes(fold_case)
-    powers = inverse = None
+    hasher = ByteHasher(fold_case)
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES, "right")) - 1
@@ -89,9 +106,6 @@ def hashed_words(texts: pa.Array, fold_case: bool = False,
         piece = data[offsets[first]:offsets[last]]
         bounds = offsets[first:last + 1] - offsets[first]
         n = len(piece)
-        if powers is None or len(powers) <= n:
-            powers = _powers(_BASE, max(n, PIECE_BYTES) + 1)
-            inverse = _powers(pow(_BASE, -1, 1 << 64), max(n, PIECE_BYTES) + 1)
         inside = np.zeros(n + 2, bool)
         inside[1:-1] = is_word[piece]
         begins = inside[1:-1] & ~inside[:-2]
@@ -100,9 +114,7 @@ def hashed_words(texts: pa.Array, fold_case: bool = False,
         begins[edges] = inside[edges + 1]
         stops[edges - 1] = inside[edges]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(codes[piece] * powers[:n], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+        hashes = hasher.hashes(piece, starts, ends)
         yield HashedWords(first, hashes, np.searchsorted(starts, bounds), starts, ends, piece)
         first = last
 
