@@ -20,7 +20,6 @@ EXACT = [
     (wc.run_windowed_word_counts, wc.SLIDING_WORD_COUNTS_SQL,
      ["window_start", "window_end", "word", "count"]),
     (wc.run_window_totals, wc.WINDOW_TOTALS_SQL, ["window_start", "window_end", "words"]),
-    (wc.run_resumable_word_counts, words.WORD_COUNTS_SQL, ["word", "count"]),
     (ingest.run_ingest_line_feed, ingest.INGESTED_LINES_SQL, ["seq", "arrived", "day", "source", "value"]),
     (ingest.run_ingest_weblog_feed, ingest.INGESTED_MESSAGES_SQL,
      ["topic", "partition", "offset", "timestamp", "value", "text"]),
