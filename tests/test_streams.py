@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from logweave.plans import words
+from logweave.sources import jdbc
 from logweave.sources.jdbc import read_jdbc, upsert_jdbc
-from logweave.streaming import ingest, search, word_counts as wc
+from logweave.streaming import ingest, search, sinks, word_counts as wc
 from logweave.streaming.sources import kafka_options, line_stream, table_stream
 from tests.oracle import assert_same, duck
 
@@ -81,19 +82,71 @@ def test_resumable_counts_and_ingest_survive_restarts(spark, sf001, scratch_dir)
     assert len(batches) == 4     # one batch per file, the fourth from the rate limit
 
 
+DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
 def test_upsert_replaces_and_replays_safely(spark):
     url = "jdbc:derby:memory:upsert_case;create=true"
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    # made-up counts; two rows share a name, one name contains a quote
-    spark.createDataFrame([("maps", 7), ("maps", 9), ("it's", 1), ("keep", 3)],
+    # made-up counts; two rows share a name, one name contains a quote, and two differ in a last blank only
+    spark.createDataFrame([("maps", 7), ("maps", 9), ("it's", 1), ("keep", 3), ("maps ", 4)],
                           "title_name string, count bigint").write.jdbc(
         url, "TOTALS", mode="overwrite",
-        properties={**props, "createTableColumnTypes": "title_name VARCHAR(200)"})
-    batch = spark.createDataFrame([("maps", 2), ("it's", 5), ("new", 1)], "title_name string, count bigint")
+        properties={**DERBY, "createTableColumnTypes": "title_name VARCHAR(200)"})
+
+    def rows():
+        return sorted((tuple(r) for r in read_jdbc(spark, url, "TOTALS", DERBY).select("title_name", "count").collect()),
+                      key=str)
+
+    schema = "title_name string, count bigint"
+    batch = spark.createDataFrame([("maps", 2), ("it's", 5), ("new", 1)], schema)
     for _ in range(2):           # the second call is a replay of the same batch
-        upsert_jdbc(batch, url, "TOTALS", ["title_name"], props)
-    got = sorted(tuple(r) for r in read_jdbc(spark, url, "TOTALS", props).collect())
-    assert got == [("it's", 5), ("keep", 3), ("maps", 2), ("new", 1)]
+        upsert_jdbc(batch, url, "TOTALS", ["title_name"], DERBY)
+        assert rows() == sorted([("it's", 5), ("keep", 3), ("maps", 2), ("maps ", 4), ("new", 1)], key=str)
+    upsert_jdbc(spark.createDataFrame([("maps ", 8)], schema), url, "TOTALS", ["title_name"], DERBY)
+    assert rows() == sorted([("it's", 5), ("keep", 3), ("maps", 2), ("maps ", 8), ("new", 1)], key=str)
+
+
+def test_appended_batches_appear_once(spark, scratch_dir, monkeypatch):
+    url = "jdbc:derby:memory:append_case;create=true"
+    batch = spark.createDataFrame([("a", 1), ("a", 1)], "word string, n bigint")
+
+    def rows() -> int:
+        return read_jdbc(spark, url, "WORDS", DERBY).count()
+
+    assert jdbc.append_batch_jdbc(batch, url, "WORDS", "o'clock", 0, DERBY) and rows() == 2
+    assert not jdbc.append_batch_jdbc(batch, url, "WORDS", "o'clock", 0, DERBY) and rows() == 2
+    run = jdbc.execute
+
+    def crash_before_the_end(spark, url, statements, properties=None):
+        return run(spark, url, [*statements, "SELECT broken"], properties)
+
+    monkeypatch.setattr(jdbc, "execute", crash_before_the_end)
+    with pytest.raises(Exception):
+        jdbc.append_batch_jdbc(batch, url, "WORDS", "o'clock", 1, DERBY)
+    assert rows() == 2
+    monkeypatch.setattr(jdbc, "execute", run)
+    assert jdbc.append_batch_jdbc(batch, url, "WORDS", "o'clock", 1, DERBY) and rows() == 4
+    assert jdbc.append_batch_jdbc(batch, url, "WORDS", "another job", 0, DERBY) and rows() == 6
+
+
+def test_a_stream_lands_in_a_database_once(spark, scratch_dir, monkeypatch):
+    url = "jdbc:derby:memory:land_case;create=true"
+    spark.range(5).write.parquet(f"{scratch_dir}/in")
+    stream = spark.readStream.schema("id bigint").parquet(f"{scratch_dir}/in")
+    load = sinks.append_batch_jdbc
+
+    def crash_after_loading(*args):
+        load(*args)
+        raise RuntimeError("lost before the checkpoint was written")
+
+    monkeypatch.setattr(sinks, "append_batch_jdbc", crash_after_loading)
+    with pytest.raises(Exception):
+        ingest.land_in_jdbc(stream, url, "IDS", f"{scratch_dir}/checkpoint", DERBY)
+    monkeypatch.setattr(sinks, "append_batch_jdbc", load)
+    for _ in range(2):
+        ingest.land_in_jdbc(stream, url, "IDS", f"{scratch_dir}/checkpoint", DERBY)
+        spark.range(5, 8).write.mode("append").parquet(f"{scratch_dir}/in")
+    assert sorted(r.id for r in read_jdbc(spark, url, "IDS", DERBY).collect()) == [*range(8)]
 
 
 def test_event_time_wraps_before_midnight(spark):
