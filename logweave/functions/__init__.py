@@ -1,11 +1,11 @@
 """Column expressions shared by batch and streaming jobs. All run inside the JVM (no Python UDFs)."""
 
 from logweave.functions.fields import field, split_fields
-from logweave.functions.ips import ipv4_number
+from logweave.functions.ips import ipv4_number, ipv4_text
 from logweave.functions.terms import clean_term, utf8_text
 from logweave.functions.times import packed_time, utc_date, utc_hour
 from logweave.functions.tokens import split_items
 from logweave.functions.urls import url_host
 
-__all__ = ["field", "split_fields", "ipv4_number", "clean_term", "utf8_text", "packed_time",
+__all__ = ["field", "split_fields", "ipv4_number", "ipv4_text", "clean_term", "utf8_text", "packed_time",
            "utc_date", "utc_hour", "split_items", "url_host"]

@@ -18,3 +18,9 @@ def ipv4_number(ip: Column) -> Column:
     for octet in octets[1:]:
         in_range = in_range & (octet <= 255)
     return F.when(ip.rlike(_DOTTED) & in_range, number)
+
+
+def ipv4_text(number: Column) -> Column:
+    """The dotted address of an IPv4 number; null outside 0 to 4294967295."""
+    parts = [F.shiftrightunsigned(number, bits).bitwiseAND(255).cast("string") for bits in (24, 16, 8, 0)]
+    return F.when(number.between(0, 4294967295), F.concat_ws(".", *parts))

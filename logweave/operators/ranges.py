@@ -1,73 +1,174 @@
 """Interval lookup: give each row the closed interval [lo, hi] of a dictionary that contains it.
 
-A bare ``lo <= x AND x <= hi`` join condition plans a nested-loop join. Here both sides carry a
-bucket number (the value shifted right by ``bits``), so the join is an equi-join on the bucket
-with the interval test as a residual condition, and every interval is copied to each bucket it
-spans.
-
-Overlapping intervals are resolved once, on the dictionary side: its boundaries cut each bucket
-into elementary segments, and each segment keeps the single winning interval that covers it
-(largest ``lo``, then largest ``hi``). A looked-up row therefore matches at most one segment and
-the lookup never multiplies or needs to regroup the big side.
+Overlapping intervals are resolved once, on the dictionary's side: a sweep over their starts cuts the numbers
+into runs, each with the interval that wins there (largest ``lo``, then largest ``hi``). The intervals are swept
+in range partitions. What a partition has to know about those before it is which of their intervals go on and
+aren't hidden by later ones, so no interval is copied, however wide it is.
+
+A row then belongs to the last run that starts at or before its number. The starts of a dictionary of ordinary
+size are sent to all tasks, which search them without moving the rows. Beyond that size the numbers to look
+up are sorted together with the starts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.materialize import checkpointed
 
-DEFAULT_BITS = 16          # 65,536 values per bucket
+# The code of the tasks travels with them, so the package only has to be installed where a job starts.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+DEFAULT_BITS = 16          # 65,536 values per bucket, where pairs of intervals are looked for
 
-def interval_index(ranges: DataFrame, lo: str, hi: str, payload: Sequence[str],
-                   bits: int = DEFAULT_BITS) -> DataFrame:
-    """Disjoint segments (bucket, seg_lo, seg_hi) with the winning interval's ``lo``, ``hi`` and
-    ``payload`` columns. Inverted intervals (lo > hi) and rows with null bounds are ignored."""
-    ok = ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
-    spans = ok.select(F.col(lo).alias("_lo"), F.col(hi).alias("_hi"), *payload).withColumn(
-        "bucket", F.explode(F.sequence(F.shiftright("_lo", bits), F.shiftright("_hi", bits))))
-    bucket_start = F.shiftleft(F.col("bucket"), bits)
-    interval = F.struct("_lo", "_hi", *payload)
-    starts = spans.select("bucket", F.greatest(F.col("_lo"), bucket_start).alias("seg_lo"),
-                          interval.alias("_w"))
-    after = (spans.where(F.shiftright(F.col("_hi") + 1, bits) == F.col("bucket"))
-             .select("bucket", (F.col("_hi") + 1).alias("seg_lo"),
-                     F.lit(None).cast(starts.schema["_w"].dataType).alias("_w")))
-    points = starts.unionByName(after).groupBy("bucket", "seg_lo").agg(
-        F.max("_w").alias("_w"), F.max("_w._hi").alias("_last"))
-    bucket_end = F.shiftleft(F.col("bucket") + 1, bits) - 1
-    w = Window.partitionBy("bucket").orderBy("seg_lo")
-    segments = points.select(
-        "bucket", "seg_lo", F.coalesce(F.lead("seg_lo").over(w) - 1, bucket_end).alias("seg_hi"),
-        F.max("_w").over(w).alias("_w"), F.max("_last").over(w).alias("_open"))
-    # The interval that started last wins while it lasts. Only where it has ended and an earlier one
-    # goes on, the earlier ones have to be searched.
-    lasting = segments.where(F.col("_w._hi") >= F.col("seg_lo")).drop("_open")
-    ended = segments.where((F.col("_w._hi") < F.col("seg_lo")) & (F.col("_open") >= F.col("seg_lo")))
-    searched = (ended.drop("_w", "_open").join(spans, "bucket")
-                .where((F.col("_lo") <= F.col("seg_lo")) & (F.col("seg_lo") <= F.col("_hi")))
-                .groupBy("bucket", "seg_lo", "seg_hi").agg(F.max(interval).alias("_w")))
-    winners = lasting.unionByName(searched)
-    return winners.select("bucket", "seg_lo", "seg_hi", F.col("_w._lo").alias(lo),
-                          F.col("_w._hi").alias(hi), *[F.col(f"_w.{c}").alias(c) for c in payload])
-
-
-def range_lookup(df: DataFrame, point: str, index: DataFrame, bits: int = DEFAULT_BITS) -> DataFrame:
+# Starts of at most this many runs are sent to all tasks (8 bytes each).
+BROADCAST_RUNS = 2_000_000
+
+
+def _still_open(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of intervals in the order of their starts, those that last longer than all later ones."""
+    later = np.maximum.accumulate(ends[::-1])[::-1]
+    lasting = np.append(ends[:-1] > later[1:], True)[:len(ends)]
+    return ids[lasting], ends[lasting]
+
+
+def disjoint_runs(ranges: DataFrame, lo: str, hi: str, payload: Sequence[str] = (),
+                  tiebreak: Sequence[Column] = ()) -> DataFrame:
+    """The longest runs of numbers that belong to the same interval: ``run_lo``, ``run_hi``, and the interval's
+    ``lo``, ``hi`` and ``payload`` columns. No number is in two runs.
+
+    Of several intervals that hold a number, the one with the largest ``lo`` gets it, then the one with the
+    largest ``hi``, then the last by ``tiebreak``. Inverted intervals and null bounds are ignored.
+    """
+    order = [F.col(lo), F.col(hi), *tiebreak]
+    kept = checkpointed(ranges.where(F.col(lo) <= F.col(hi)).select(lo, hi, *payload)
+                        .repartitionByRange(*order).sortWithinPartitions(*order)
+                        .withColumn("_id", F.monotonically_increasing_id()))
+    bounds = kept.select(F.col(lo).cast("long").alias("lo"), F.col(hi).cast("long").alias("hi"), "_id")
+
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, ids, ends = None, np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                first = batch["lo"][0].as_py() if first is None else first
+                ids, ends = _still_open(np.append(ids, batch["_id"]), np.append(ends, batch["hi"]))
+        if first is not None:
+            part = TaskContext.get().partitionId()
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), part)), pa.array(np.full(len(ids), first)),
+                                              pa.array(ids), pa.array(ends)], ["part", "first", "id", "hi"])
+
+    # Of each partition, its first number and the intervals still open at its end: as many as lie within
+    # each other there.
+    left = bounds.mapInArrow(edges, "part long, first long, id long, hi long").toPandas().sort_values(["part", "id"])
+    shared = ranges.sparkSession.sparkContext.broadcast(left)
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, left = TaskContext.get().partitionId(), shared.value
+        before, after = left[left["part"] < part], left[left["part"] > part]
+        open_ids, open_ends = (a.tolist() for a in _still_open(before["id"].to_numpy(), before["hi"].to_numpy()))
+        start, runs = None, []
+
+        def close_until(end: int | None) -> None:
+            """Deals out the numbers from ``start`` up to the next interval's start."""
+            nonlocal start
+            while open_ends and (end is None or start < end):
+                if open_ends[-1] >= start:
+                    last = open_ends[-1] if end is None else min(open_ends[-1], end - 1)
+                    runs.append((start, last, open_ids[-1]))
+                    start = last + 1
+                if end is None or open_ends[-1] < end:
+                    open_ends.pop()
+                    open_ids.pop()
+
+        def found() -> pa.RecordBatch:
+            table = np.array(runs, np.int64).reshape(-1, 3)
+            runs.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in table.T], ["run_lo", "run_hi", "_id"])
+
+        for batch in batches:
+            for low, high, number in zip(*(batch[c].to_pylist() for c in ("lo", "hi", "_id"))):
+                if start is not None:
+                    close_until(low)
+                start = low
+                while open_ends and open_ends[-1] <= high:  # hidden from here on
+                    open_ends.pop()
+                    open_ids.pop()
+                open_ends.append(high)
+                open_ids.append(number)
+            yield found()
+        if start is not None:
+            close_until(int(after["first"].iloc[0]) if len(after) else None)
+            yield found()
+
+    return bounds.mapInArrow(sweep, "run_lo long, run_hi long, _id long").join(kept, "_id").drop("_id")
+
+
+def interval_index(ranges: DataFrame, lo: str, hi: str, payload: Sequence[str]) -> DataFrame:
+    """The dictionary as ``disjoint_runs``, stored and ready for ``range_lookup``."""
+    runs = disjoint_runs(ranges, lo, hi, payload)
+    return checkpointed(runs)
+
+
+def range_lookup(df: DataFrame, point: str, index: DataFrame) -> DataFrame:
     """Left join of ``df`` to an ``interval_index``: every row of ``df`` exactly once, with the
-    index's interval columns, null when no interval contains ``point`` or the point is null.
-
-    The index is checkpointed, so its size is known when the join is planned. Rows without a point
-    are spread over many negative buckets, which match nothing."""
-    idx = checkpointed(index)
-    nowhere = -1 - F.pmod(F.xxhash64(*df.columns), F.lit(1009))
-    keyed = df.withColumn("_bucket", F.coalesce(F.shiftright(F.col(point), bits).cast("long"), nowhere))
-    cond = ((keyed["_bucket"] == idx["bucket"])
-            & (keyed[point] >= idx["seg_lo"]) & (keyed[point] <= idx["seg_hi"]))
-    return keyed.join(idx, cond, "left").drop("_bucket", "bucket", "seg_lo", "seg_hi")
+    index's interval columns, null when no interval contains ``point`` or the point is null."""
+    if index.count() <= BROADCAST_RUNS:
+        keyed = df.withColumn("_run", _run_search(index)(F.col(point).cast("long")))
+    else:
+        keyed = df.join(_runs_of(df.select(F.col(point).cast("long").alias("at")), index)
+                        .select(F.col("at").alias(point), "_run"), point, "left").select(*df.columns, "_run")
+    return keyed.join(index, keyed["_run"] == index["run_lo"], "left").drop("_run", "run_lo", "run_hi")
+
+
+def _run_search(index: DataFrame):
+    """A function that finds the start of the run that holds a number, by search in all starts."""
+    bounds = index.select("run_lo", "run_hi").toPandas().sort_values("run_lo")
+    shared = index.sparkSession.sparkContext.broadcast((bounds["run_lo"].to_numpy(), bounds["run_hi"].to_numpy()))
+
+    @F.arrow_udf("long")
+    def run_of(points: pa.Array) -> pa.Array:
+        starts, ends = shared.value
+        numbers = points.fill_null(0).to_numpy()
+        run = np.searchsorted(starts, numbers, "right") - 1
+        inside = (run >= 0) & (numbers <= np.append(ends, 0)[run]) & points.is_valid().to_numpy(zero_copy_only=False)
+        return pa.array(np.append(starts, 0)[run], mask=~inside)
+
+    return run_of
+
+
+def _runs_of(points: DataFrame, index: DataFrame) -> DataFrame:
+    """The start of the run (``_run``) that holds each number ``at``; numbers in no run are left out.
+
+    Numbers and starts are sorted together, and each start is carried forward to the numbers behind it. The
+    last start of each partition is handed over to the next ones."""
+    both = (index.select(F.col("run_lo").alias("at"), F.col("run_hi").alias("end"))
+            .unionByName(points.where("at is not null").distinct().withColumn("end", F.lit(None).cast("long"))))
+    order = [F.col("at"), F.col("end").isNull()]
+    placed = checkpointed(both.repartitionByRange(*order).sortWithinPartitions(*order))
+    last = (placed.where("end is not null").groupBy(F.spark_partition_id().alias("part"))
+            .agg(F.max(F.struct("at", "end")).alias("run")).select("part", "run.*").toPandas())
+    shared = index.sparkSession.sparkContext.broadcast(last)
+
+    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = shared.value[shared.value["part"] < TaskContext.get().partitionId()].sort_values("part")
+        start, end = before[["at", "end"]].iloc[-1] if len(before) else (0, -1)
+        for batch in batches:
+            at, is_run = batch["at"].to_numpy(), batch["end"].is_valid().to_numpy(zero_copy_only=False)
+            starts, ends = np.append(start, at), np.append(end, batch["end"].fill_null(0))
+            source = np.maximum.accumulate(np.where(is_run, np.arange(1, len(at) + 1), 0))
+            found = ~is_run & (at >= starts[source]) & (at <= ends[source])
+            yield pa.RecordBatch.from_arrays([pa.array(at[found]), pa.array(starts[source][found])], ["at", "_run"])
+            if len(at):
+                start, end = starts[source[-1]], ends[source[-1]]
+
+    return placed.mapInArrow(carry, "at long, _run long")
 
 
 def range_overlaps(ranges: DataFrame, key: str, lo: str, hi: str,

@@ -2,7 +2,7 @@
 
 An access line is ``time|ip|host|path|agent`` with time packed as ``yyyyMMddHHmmssSSS`` (UTC).
 Client addresses are geolocated against an IP range dictionary (``lo``/``hi`` inclusive bounds)
-with a bucketed interval lookup; where ranges overlap, the one with the largest ``lo``, then the
+with an interval lookup; where ranges overlap, the one with the largest ``lo``, then the
 largest ``hi``, wins.
 """
 
@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions import field, ipv4_number, packed_time, split_fields, utc_date
+from logweave.functions import field, ipv4_number, ipv4_text, packed_time, split_fields, utc_date
 from logweave.operators.materialize import cached
 from logweave.operators.quarantine import rejected_rows, valid_rows, with_reason, write_quarantine
-from logweave.operators.ranges import interval_index, range_lookup, range_overlaps
+from logweave.operators.ranges import disjoint_runs, interval_index, range_lookup, range_overlaps
 from logweave.operators.ranking import top_k_per_group
 from logweave.session import job_dir
 from logweave.sources.files import read_log, read_table, write_partitioned
@@ -128,6 +128,18 @@ def ip_range_overlaps(ranges: DataFrame) -> DataFrame:
                         F.col("b_k").alias("b_start_ip"), "b_lo", "b_hi", "shared")
 
 
+PLACE_COLUMNS = ["continent", "country", "province", "city", "district", "isp", "area_code", "country_en",
+                 "country_code", "longitude", "latitude"]
+
+
+def disjoint_ip_ranges(ranges: DataFrame) -> DataFrame:
+    """The dictionary as ranges that never overlap, each with the geography that ``geolocate`` gives its
+    addresses. A range that others cut into gives several rows, one that they cover none."""
+    runs = disjoint_runs(ranges, "lo", "hi", PLACE_COLUMNS, [F.desc("start_ip")])
+    return runs.select(ipv4_text(F.col("run_lo")).alias("start_ip"), ipv4_text(F.col("run_hi")).alias("end_ip"),
+                       F.col("run_lo").alias("lo"), F.col("run_hi").alias("hi"), *PLACE_COLUMNS)
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_log(spark, f"{folder.rstrip('/')}/access_log.parquet")
 
@@ -172,6 +184,13 @@ def run_export_geolocated_traffic(spark: SparkSession, folder: str) -> DataFrame
                                      job_dir(spark, "export_geolocated_traffic", folder))
 
 
+def run_disjoint_ip_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the new dictionary, sorted by ``lo``, and returns it."""
+    out = f"{job_dir(spark, 'disjoint_ip_ranges', folder)}/ip_ranges"
+    disjoint_ip_ranges(read_table(spark, folder, "ip_ranges")).sort("lo").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def run_ip_range_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return ip_range_overlaps(read_table(spark, folder, "ip_ranges"))
 
@@ -251,3 +270,17 @@ FROM ip_ranges a JOIN ip_ranges b
 UNION ALL
 SELECT start_ip, lo, hi, NULL, NULL, NULL, NULL FROM ip_ranges WHERE lo > hi
 """
+
+_DOTTED = """CASE WHEN {0} BETWEEN 0 AND 4294967295
+  THEN concat_ws('.', {0} >> 24, ({0} >> 16) & 255, ({0} >> 8) & 255, {0} & 255) END"""
+
+DISJOINT_IP_RANGES_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (ORDER BY lo, hi, start_ip DESC) AS n FROM ip_ranges WHERE lo <= hi),
+edges AS (SELECT lo AS edge FROM r UNION SELECT hi + 1 FROM r),
+owned AS (SELECT edge, max(n) AS n FROM edges LEFT JOIN r ON lo <= edge AND edge <= hi GROUP BY edge),
+changed AS (SELECT * FROM owned QUALIFY n IS DISTINCT FROM lag(n) OVER (ORDER BY edge)),
+runs AS (SELECT n, edge AS a, lead(edge) OVER (ORDER BY edge) - 1 AS b FROM changed)
+SELECT {_DOTTED.format("a")} AS start_ip, {_DOTTED.format("b")} AS end_ip, a AS lo, b AS hi,
+       {", ".join(PLACE_COLUMNS)}
+FROM runs JOIN r USING (n)
+"""

@@ -33,6 +33,8 @@ EXACT = [
      ["country", "host", "requests", "rank"]),
     (access.run_export_geolocated_traffic, access.EXPORT_GEOLOCATED_TRAFFIC_SQL,
      access.EXPORT_COLUMNS),
+    (access.run_disjoint_ip_ranges, access.DISJOINT_IP_RANGES_SQL,
+     ["start_ip", "end_ip", "lo", "hi", *access.PLACE_COLUMNS]),
     (access.run_ip_range_overlaps, access.IP_RANGE_OVERLAPS_SQL,
      ["a_start_ip", "a_lo", "a_hi", "b_start_ip", "b_lo", "b_hi", "shared"]),
 ]
