@@ -1,25 +1,44 @@
 """Random splits and samples, repeatable for a given seed.
 
-With a ``key``, a row's fate is a hash of its key and of the number of the copy among rows with that
-key, so it does not depend on how the table is partitioned. Without one, ``F.rand(seed)`` is used,
-which only repeats for the same partitions.
+A row of a stored table is drawn by its file and its position there, so nothing has to be moved or counted,
+and the draw does not depend on how the table is partitioned. With a ``key``, rows are drawn by a hash of their
+key and of the number of the copy among rows with that key, which also holds after the table is written anew. Rows
+that come neither from files nor with a key are drawn by ``F.rand(seed)``, which only repeats for the same
+partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+UNIT_STEPS = 1 << 30
+
+
+def _place(df: DataFrame) -> list[Column] | None:
+    """What tells the rows of ``df`` apart by where they are stored."""
+    place = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    try:
+        df.select(*place)
+    except AnalysisException:
+        return None
+    return place
+
 
 def _with_unit(df: DataFrame, seed: int, key: str | None) -> DataFrame:
     """Adds ``_unit``, a random number from 0 up to 1."""
-    if key is None:
+    if key is not None:
+        copies = Window.partitionBy(key).orderBy(F.xxhash64(*df.columns))
+        drawn_by = [F.col(key), F.row_number().over(copies)]
+    else:
+        drawn_by = _place(df)
+    if drawn_by is None:
         return df.withColumn("_unit", F.rand(seed))
-    copies = Window.partitionBy(key).orderBy(F.xxhash64(*df.columns))
-    hashed = F.xxhash64(F.lit(seed), F.col(key), F.row_number().over(copies))
-    return df.withColumn("_unit", F.pmod(hashed, F.lit(1 << 30)) / float(1 << 30))
+    hashed = F.xxhash64(F.lit(seed), *drawn_by)
+    return df.withColumn("_unit", F.pmod(hashed, F.lit(UNIT_STEPS)) / float(UNIT_STEPS))
 
 
 def with_split_part(df: DataFrame, weights: Sequence[float], seed: int, part_col: str = "part",
@@ -39,14 +58,10 @@ def with_split_part(df: DataFrame, weights: Sequence[float], seed: int, part_col
 
 def split(df: DataFrame, weights: Sequence[float], seed: int, key: str | None = None) -> list[DataFrame]:
     """Disjoint, complete random split into one table per weight."""
-    if key is None:
-        return df.randomSplit(list(weights), seed)
     tagged = with_split_part(df, weights, seed, "_part", key)
     return [tagged.where(F.col("_part") == i).drop("_part") for i in range(len(weights))]
 
 
 def sample(df: DataFrame, fraction: float, seed: int, key: str | None = None) -> DataFrame:
     """Each row kept independently with probability ``fraction``, without replacement."""
-    if key is None:
-        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
     return _with_unit(df, seed, key).where(F.col("_unit") < fraction).drop("_unit")

@@ -8,11 +8,11 @@ scores(id, name, score, age).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions import split_items
-from logweave.operators.ranking import global_rank
+from logweave.operators.ranking import global_rank, top_k_per_group
 from logweave.operators.sampling import sample, with_split_part
 from logweave.operators.summaries import profile, total_row
 from logweave.session import job_dir
@@ -64,9 +64,12 @@ def people_total_row(people: DataFrame) -> DataFrame:
     return total_row(people, "sum", ["age", "height"], ["age_sum", "height_sum"])
 
 
-def dedupe_by(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One whole input row per key value (which one is open); null keys form one group."""
-    return df.dropDuplicates(keys)
+def dedupe_by(df: DataFrame, keys: list[str], order: list[Column] | None = None) -> DataFrame:
+    """One whole input row per key value; null keys form one group. The row is the first in ``order``, or any
+    row without one."""
+    if order is None:
+        return df.dropDuplicates(keys)
+    return top_k_per_group(df, keys, order, 1, "_rank").drop("_rank")
 
 
 def scores_ranked(scores: DataFrame) -> DataFrame:
@@ -96,11 +99,11 @@ def oldest_people(people: DataFrame, n: int = 2, min_age: int = 20, view: str =
 
 def split_people(people: DataFrame, seed: int = 7, weights=(0.3, 0.7)) -> DataFrame:
     """Every row once, with ``part`` 0 (about 30%) or 1 (about 70%), repeatable for the seed."""
-    return with_split_part(people, list(weights), seed, "part", key="id")
+    return with_split_part(people, list(weights), seed, "part")
 
 
 def sample_people(people: DataFrame, fraction: float = 0.5, seed: int = 7) -> DataFrame:
-    return sample(people, fraction, seed, key="id")
+    return sample(people, fraction, seed)
 
 
 def names_ages(people: DataFrame, scores: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -22,6 +22,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(where) and files.getFileStatus(where).isDirectory()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in files.listStatus(where)] if files.exists(where) else []
+
+
 def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
     """One row per line of a text file or folder of text files, in column ``column``."""
     return spark.read.text(path).withColumnRenamed("value", column)

@@ -97,6 +97,32 @@ def test_sample_is_a_subset_of_about_half(spark, request, which):
     assert abs(sum(got.values()) - n / 2) <= 4 * math.sqrt(n / 4)
 
 
+def test_stored_rows_are_drawn_without_a_shuffle(spark, scratch_dir):
+    spark.range(20_000).selectExpr("id % 50 AS id", "'x' AS name").repartition(3).write.parquet(f"{scratch_dir}/rows")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    drawn = []
+    try:
+        for size in ("128MB", "2KB"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = spark.read.parquet(f"{scratch_dir}/rows")
+            part = sampling.with_split_part(rows, [0.3, 0.7], 3)
+            assert "Exchange" not in part._jdf.queryExecution().executedPlan().toString()
+            drawn.append(part.select("_metadata.file_name", "_metadata.row_index", "part").collect())
+            assert abs(sampling.sample(rows, 0.5, 3).count() - 10_000) < 300
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(drawn[0]) == sorted(drawn[1])
+    first, second = sampling.split(spark.read.parquet(f"{scratch_dir}/rows"), [0.3, 0.7], 3)
+    assert first.count() + second.count() == 20_000
+
+
+def test_dedupe_keeps_the_first_in_order(spark):
+    people = spark.createDataFrame([(1, 30, "b"), (2, 30, "a"), (3, None, "c"), (4, None, "d")],
+                                   "id long, age int, name string")
+    got = P.dedupe_by(people, ["age"], [F.asc("name")])
+    assert got.columns == people.columns and {r.id for r in got.collect()} == {2, 3}
+
+
 def test_keyed_split_does_not_depend_on_partitioning(spark):
     df = spark.range(0, 5000).withColumnRenamed("id", "k")
     a = sampling.with_split_part(df.repartition(3), [0.3, 0.7], 11, key="k")

@@ -207,3 +207,30 @@ def test_text_files_feed_word_counts_with_every_key(spark, scratch_dir):
 def test_topic_options_cap_records():
     options = kafka_options("broker:9092", ["lines", "more"], per_second=5, trigger_seconds=5, partitions=4)
     assert options["maxOffsetsPerTrigger"] == "100" and options["subscribe"] == "lines,more"
+
+
+def test_a_table_of_many_batches_reads_one_snapshot(spark, scratch_dir, monkeypatch):
+    schema = spark.createDataFrame([], "word string, n bigint").schema
+    write = sinks.versioned_sink(scratch_dir, ["word"], every=3)
+    want = {}
+    for epoch in range(8):
+        rows = {"all": epoch, f"w{epoch % 5}": epoch}
+        want |= rows
+        for _ in range(1 + (epoch in (4, 5))):  # two batches are replayed
+            write(spark.createDataFrame(list(rows.items()), schema), epoch)
+    table = sinks.read_latest(spark, scratch_dir, ["word"], schema)
+    assert {r.word: r.n for r in table.collect()} == want
+    assert {path.split("/")[-2] for path in table.inputFiles()} == {"snapshot=5", "epoch=6", "epoch=7"}
+    os.remove(f"{scratch_dir}/snapshot=5/_SUCCESS")  # as if its writing had been cut short
+    table = sinks.read_latest(spark, scratch_dir, ["word"], schema)
+    assert {r.word: r.n for r in table.collect()} == want
+    assert {path.split("/")[-2] for path in table.inputFiles()} == {"snapshot=2", *(f"epoch={n}" for n in range(3, 8))}
+
+
+def test_window_jobs_share_their_panes(spark, sf001, scratch_dir):
+    _release(_stage(sf001, "line_feed", scratch_dir, 1)[0], os.path.join(scratch_dir, "line_feed.parquet"))
+    wc.run_stream_word_counts(spark, scratch_dir, run_id="shared")
+    monitored = wc.run_window_totals(spark, scratch_dir, run_id="shared")  # finds all lines counted
+    assert_same(monitored, duck(sf001), wc.WINDOW_TOTALS_SQL)
+    updates = {path.split("/")[-2] for path in monitored.inputFiles()}
+    assert updates == {"epoch=0"}
