@@ -1,7 +1,8 @@
 """Telling the language of a text by n-gram filters.
 
 Each language has a Bloom filter of its n-grams. The filters are stored bit-sliced: one table whose
-slots hold a bit per language, so a single lookup tells all languages that have an n-gram. The
+slots hold a bit per language, so a single lookup tells all languages that have an n-gram (one lookup for
+each 64 languages). The
 n-grams found are counted per language, the counts are corrected for false positives, and the
 language with the highest count is the answer.
 """
@@ -25,7 +26,7 @@ from logweave.sources.files import read_table
 UNKNOWN = "und"
 SLOT_BITS = 20
 PROBES = 3
-MAX_LANGUAGES = 64
+LANGUAGES_A_SLOT = 64
 
 # Filters are fitted on about this many labelled texts.
 FIT_ROWS = 20_000
@@ -37,8 +38,8 @@ LEAST_COUNT = 3
 
 @dataclass
 class LanguageFilters:
-    """``slots`` holds bit k for ``languages[k]``; ``false_rates`` are the shares of n-grams that
-    each filter reports wrongly."""
+    """``slots[j]`` holds bit k for ``languages[64 * j + k]``; ``false_rates`` are the shares of n-grams
+    that each filter reports wrongly."""
 
     languages: list[str]
     slots: np.ndarray
@@ -103,16 +104,16 @@ def fit_languages(labelled: DataFrame, key: str, rows: int = FIT_ROWS) -> Langua
                .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
                .where(F.col("n") >= LEAST_COUNT).toPandas())
     languages = sorted(counted["lang"].unique())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; a slot has bits for {MAX_LANGUAGES}")
-    slots = np.zeros(1 << SLOT_BITS, np.uint64)
+    slots = np.zeros((-(-len(languages) // LANGUAGES_A_SLOT), 1 << SLOT_BITS), np.uint64)
     share = counted["n"] / counted.groupby("lang")["n"].transform("sum")
     belongs = share >= LEAST_SHARE * share.groupby(counted["gram"]).transform("max")
     for k, lang in enumerate(languages):
         grams = counted["gram"][belongs & (counted["lang"] == lang)].to_numpy()
+        table, bit = divmod(k, LANGUAGES_A_SLOT)
         for slot in _slots_of(grams):
-            slots[slot] |= np.uint64(1 << k)
-    filled = [np.mean(slots >> np.uint64(k) & np.uint64(1)) for k in range(len(languages))]
+            slots[table][slot] |= np.uint64(1 << bit)
+    filled = [np.mean(slots[k // LANGUAGES_A_SLOT] >> np.uint64(k % LANGUAGES_A_SLOT) & np.uint64(1))
+              for k in range(len(languages))]
     return LanguageFilters(languages, slots, np.array(filled) ** PROBES)
 
 
@@ -121,7 +122,7 @@ def language_of(spark: SparkSession, filters: LanguageFilters) -> Callable[[str]
 
     ``score`` is the share of the text's n-grams that the language has, after the correction. A
     null text, or one without n-grams, gets a null ``lang`` and score 0. Ties go to the language
-    that comes first by name. The filters are broadcast; their size is fixed (8 MB).
+    that comes first by name. The filters are broadcast: 8 MB for each 64 languages.
     """
     shared = spark.sparkContext.broadcast(
         (filters.languages, filters.slots, filters.false_rates))
@@ -133,14 +134,16 @@ def language_of(spark: SparkSession, filters: LanguageFilters) -> Callable[[str]
         for texts in small_slices(batches, 1_000):
             best, scores = np.full(len(texts), -1), np.zeros(len(texts))
             for first, codes, bounds in ngram_codes(texts):
-                having = np.full(len(codes), np.iinfo(np.uint64).max, np.uint64)
+                having = np.full((len(model.slots), len(codes)), np.iinfo(np.uint64).max, np.uint64)
                 for slot in _slots_of(codes):
-                    having &= model.slots[slot]
+                    for found_by, table in zip(having, model.slots):
+                        found_by &= table[slot]
                 total = np.diff(bounds)
                 shares = np.zeros((len(model.languages), len(total)))
                 for k, false_rate in enumerate(model.false_rates):
                     found = np.zeros(len(codes) + 1, np.int64)
-                    np.cumsum(having >> np.uint64(k) & np.uint64(1), out=found[1:])
+                    table, bit = divmod(k, LANGUAGES_A_SLOT)
+                    np.cumsum(having[table] >> np.uint64(bit) & np.uint64(1), out=found[1:])
                     hits = found[bounds[1:]] - found[bounds[:-1]]
                     shares[k] = (hits / np.maximum(total, 1) - false_rate) / (1 - false_rate)
                 some = slice(first, first + len(total))

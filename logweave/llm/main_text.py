@@ -8,6 +8,7 @@ thinnest element between it and the body, the article goes on there and the pare
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -22,12 +23,13 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 # Elements that never hold text of the article.
-NO_TEXT = frozenset("aside button canvas datalist dialog footer form head iframe math menu nav "
+NO_TEXT = frozenset("aside button canvas datalist dialog footer head iframe math menu nav "
                     "noscript object script select style svg template textarea title".split())
-# Words in the class or id of such elements. They are only a hint; see ``PageTree._drop_named``.
+# Words in the class or id of such elements, and a tag that some pages wrap around everything. They are only a
+# hint; see ``PageTree._drop_named``.
 NO_TEXT_NAMES = frozenset(
     "ad ads adsense advert advertisement banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
+    "cookie cookies disqus footer form gdpr masthead menu modal nav navbar navigation newsletter notice "
     "notices overlay pager pagination popup promo promoted recommended related replies respond "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 # Those of them that name elements whose own text can be longer than the article.
@@ -43,13 +45,14 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 "
                            "h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
 
-_WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
+_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 
 
 class Element:
     """An element with the totals of its subtree and its texts and children in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "own_tags", "tags", "link_chars", "dropped", "names")
+    __slots__ = ("tag", "parent", "parts", "chars", "own_tags", "tags", "link_chars", "dropped", "names",
+                 "in_article")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool,
                  names: frozenset[str] = frozenset()):
@@ -57,6 +60,7 @@ class Element:
         self.parts: list[str | Element] = []
         self.chars = self.link_chars = self.tags = 0
         self.own_tags = int(tag == "a" or tag not in INLINE)
+        self.in_article = tag == "article" or parent is not None and parent.in_article
 
     @property
     def plain_chars(self) -> int:
@@ -71,6 +75,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("body", None, False)
         self.elements = [self.root]
+        self.open_tags: Counter[str] = Counter()
         self.feed(html)
         self.close()
         self._add_up()
@@ -92,6 +97,7 @@ class PageTree(HTMLParser):
         self.open.parts.append(element)
         self.elements.append(element)
         self.open = element
+        self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
@@ -102,28 +108,33 @@ class PageTree(HTMLParser):
 
     def _close(self, tags: set[str], within: frozenset[str] | set[str] = ENDS_PARAGRAPH) -> None:
         """Closes the innermost open element of ``tags`` that no element of ``within`` encloses."""
-        element = self.open
-        while element.parent and element.tag not in tags:
+        if not any(self.open_tags[tag] for tag in tags):
+            return
+        element, closed = self.open, []
+        while element.tag not in tags:
             if element.tag in within:
                 return
+            closed.append(element.tag)
             element = element.parent
-        if element.parent:
-            self.open = element.parent
+        self.open_tags.subtract([*closed, element.tag])
+        self.open = element.parent
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Passes over sections like ``<![if ...]>``, also those that the parser does not know."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
 
     def _no_text(self, tag: str) -> bool:
-        if tag == "header":
-            above = self.open
-            while above and above.tag != "article":
-                above = above.parent
-            return above is None
-        return tag in NO_TEXT
+        return not self.open.in_article if tag == "header" else tag in NO_TEXT
 
     def _names(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
         """Words of ``NO_TEXT_NAMES`` that name the element. Headings and paragraphs have none, as
         their ids are often made from their text."""
         if tag == "p" or tag in HEADINGS or self.open.tag in HEADINGS:
             return frozenset()
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        names = " ".join([tag, *(value or "" for name, value in attrs if name in ("class", "id", "role"))])
         words = [word.lower() for word in _WORD.findall(names)]
         return frozenset(word for before, word in zip(["", *words], words)
                          if word in NO_TEXT_NAMES and before not in BESIDE)

@@ -1,9 +1,10 @@
 """Finding credentials in documents, with a random forest that removes false positives.
 
 Every long run of letters and digits is a candidate, and so is every value that is assigned to a name
-like "password", whatever its length and characters. Commit ids, placeholders, checksums, record numbers and the
+like "password", stands in a URL or after ``-u`` as the password of a user, or follows "password is", whatever its
+length and characters. Commit ids, placeholders, checksums, record numbers and the
 like look much the same, so a forest judges each candidate by its length, its changes between kinds
-of characters, the dictionary words in it, the path of the document and the words before it.
+of characters, the dictionary words in it, the path of the document and the words before and after it.
 """
 
 from __future__ import annotations
@@ -20,9 +21,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators.materialize import checkpointed
 from logweave.sources.files import read_table
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Runs without a digit count if their case changes back and forth.
+MIXED_CASE = re.compile(r"(?:[a-z]+[A-Z]+){3}")
 # A name with a credential word in it, then = or : and a value, in quotes or up to the next space.
 # Short words count only where a part of the name begins and ends, so "author" and "monkey" do not.
 _ASSIGNED_NAME = (r"(?:passw|passphrase|passcode|pwd|secret|token|credential|bearer|authorization|"
@@ -32,6 +36,13 @@ ASSIGNED = re.compile(_ASSIGNED_NAME + r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n
                       re.I)
 ASSIGNED_BEFORE = re.compile(_ASSIGNED_NAME + r"[\"']?$", re.I)
 PASSWORD_BEFORE = re.compile(r"(?:passw|passphrase|passcode|pwd|(?<![a-z])pass(?![a-z]))[^\s=:]*\s*[=:]\W*$", re.I)
+# Passwords that no name is assigned to: of a URL's user, of a command's user, and told in a sentence.
+_URL_USER = r"""://[^\s/:@"']{0,64}:"""
+_OPTION_USER = r"""(?<!\S)(?:-u|--user)[ =]["']?[^\s:"']{1,64}:"""
+_TOLD = r"""(?:password|passphrase|passcode|passwd|pwd)\s{1,3}(?:is|was)\s{1,3}["']?"""
+GIVEN = re.compile(rf"""{_URL_USER}([^\s/@"']+)@|{_OPTION_USER}([^\s"']+)|{_TOLD}([^\s"']+)""", re.I)
+USER_BEFORE, TOLD_BEFORE = re.compile(f"(?:{_URL_USER}|{_OPTION_USER})$", re.I), re.compile(f"(?:{_TOLD})$", re.I)
+GIVEN_SIGNS = re.compile("://|-u|pass|pwd", re.I)
 # Values that stand for a credential without being one.
 PLACEHOLDER = re.compile(r"\$\{.*|\$\(.*|\$[A-Z_]+|<.*>|\{.*\}|\[.*\]|%\w*%?|[A-Za-z_][\w.]*[(\[].*|(.)\1*|"
                          r"(?i:none|null|nil|true|false|undefined|required|optional|string|str|text|"
@@ -55,7 +66,11 @@ WIDEST = ("filter(places, x -> not exists(places, y -> y.n_chars > x.n_chars and
 
 
 def common_words(docs: DataFrame) -> set[str]:
-    """The most frequent words of 4 to 12 letters in all texts of ``docs``."""
+    """The most frequent words of 4 to 12 letters in all texts of ``docs``.
+
+    Counts are told apart by steps of about 4%, and words are taken a step at a time, as long as they are no more
+    than ``DICTIONARY_WORDS``. Only these reach the driver.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> pa.RecordBatch:
@@ -71,9 +86,15 @@ def common_words(docs: DataFrame) -> set[str]:
                     counts.clear()
         yield counted()
 
-    words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = words.orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS)
-    return {row["word"] for row in top.collect()}
+    words = checkpointed(docs.select("text").mapInArrow(count, "word string, n long").groupBy("word")
+                         .agg(F.sum("n").alias("n")).withColumn("level", F.floor(F.log2("n") * 16)))
+    least, size = 0, 0
+    for level, many in sorted(words.groupBy("level").count().collect(), reverse=True):
+        size += many
+        if size > DICTIONARY_WORDS:
+            least = level + 1
+            break
+    return {row["word"] for row in words.where(F.col("level") >= least).select("word").collect()}
 
 
 def _dictionary_share(value: str, dictionary: set[str]) -> float:
@@ -86,9 +107,8 @@ def _dictionary_share(value: str, dictionary: set[str]) -> float:
     return covered / len(value)
 
 
-def candidates_in(text: str) -> Iterator[tuple[int, int, int]]:
-    """Start and end of every candidate, and the start of the assigned value that it lies in, or its
-    own. Long runs within an assigned value are candidates beside the whole value."""
+def _values(text: str) -> list[tuple[int, int]]:
+    """Start and end of every value that is assigned or given as a credential, in order."""
     spans = []
     for match in ASSIGNED.finditer(text) if "=" in text or ":" in text else ():
         start, end = match.span(match.lastindex)
@@ -97,10 +117,32 @@ def candidates_in(text: str) -> Iterator[tuple[int, int, int]]:
             closing = "".join(pair[1] for pair in ("()", "[]", "{}", "<>") if pair[0] not in value)
             end = start + len(value.rstrip(".,;:\"'`" + closing) or value)
         spans.append((start, end))
+    given = []
+    for match in GIVEN.finditer(text) if GIVEN_SIGNS.search(text) else ():
+        start, end = match.span(match.lastindex)
+        if match.lastindex == 3:
+            end = start + len(match[3].rstrip(".,;:!?)") or match[2])
+        given.append((start, end))
+    if given:
+        assigned = iter([*spans, (len(text) + 1, len(text) + 1)])
+        near = next(assigned)
+        for start, end in given:
+            while near[1] <= start:
+                near = next(assigned)
+            if end <= near[0]:
+                spans.append((start, end))
+        spans.sort()
+    return spans
+
+
+def candidates_in(text: str) -> Iterator[tuple[int, int, int]]:
+    """Start and end of every candidate, and the start of the assigned or given value that it lies in, or its
+    own. Long runs within such a value are candidates beside the whole value."""
+    spans = _values(text)
     yield from ((start, end, start) for start, end in spans)
     at = 0
     for match in CANDIDATE.finditer(text):
-        if any(map(str.isdigit, match[0])):
+        if any(map(str.isdigit, match[0])) or MIXED_CASE.search(match[0]):
             start, end = match.span()
             while at < len(spans) and spans[at][1] <= start:
                 at += 1
@@ -118,6 +160,7 @@ def features(text: str, start: int, end: int, path: str, dictionary: set[str]) -
     """What the forest sees of the candidate ``text[start:end]``."""
     value, before = text[start:end], text[max(0, start - 40):start]
     last_words = " ".join(re.findall(r"\w+", before)[-3:])
+    next_words = " ".join(re.findall(r"\w+", text[end:end + 40])[:4])
     return [
         float(len(value)),
         sum(_kind(a) != _kind(b) for a, b in zip(value, value[1:])) / len(value),
@@ -133,11 +176,18 @@ def features(text: str, start: int, end: int, path: str, dictionary: set[str]) -
         float(bool(PASSWORD_BEFORE.search(before))),
         float(bool(PLACEHOLDER.fullmatch(value))),
         sum(not char.isalnum() for char in value) / len(value),
+        float(bool(USER_BEFORE.search(before))),
+        float(bool(TOLD_BEFORE.search(before))),
+        float(bool(CREDENTIAL_WORDS.search(next_words))),
+        float(bool(OTHER_WORDS.search(next_words))),
     ]
 
 
-def made_up_findings(dictionary: set[str], rows: int = 1_200) -> list[tuple[str, str, str, bool]]:
-    """Labelled findings to start with: text before, value, path, and whether it is a credential.
+Finding = tuple[str, str, str, str, bool]
+
+
+def made_up_findings(dictionary: set[str], rows: int = 1_200) -> list[Finding]:
+    """Labelled findings to start with: text before, value, text after, path, and whether it is a credential.
 
     All values are random. Pass reviewed findings of your own to ``fit_findings`` instead once there
     are any.
@@ -189,14 +239,33 @@ def made_up_findings(dictionary: set[str], rows: int = 1_200) -> list[tuple[str,
         found.append((f"{text} {draw.choice(['token', 'key', 'api'])}{draw.choice([' = ', ': '])}",
                       draw.choice([draw.choice(words), "".join(draw.choices(digits, k=draw.randint(1, 4)))]),
                       "app/main", False))
+    after = [" " + " ".join(draw.choices(words, k=3)) for _ in found]
+    found = [(before, value, then, path, secret) for (before, value, path, secret), then in zip(found, after)]
+    # Passwords of users and passwords told, names in mixed case, and values explained by what follows.
+    for _ in range(rows // 4):
+        text, then = " ".join(draw.choices(words, k=3)), " " + " ".join(draw.choices(words, k=3))
+        word, user = draw.choice(words), draw.choice(words)
+        made = draw.choice(["".join(draw.choices(mixed + "!$*.?+~", k=draw.randint(6, 20))),
+                            word + "".join(draw.choices(digits, k=draw.randint(1, 4)))])
+        before = draw.choice([f"{text} {word}://{user}:", f"{text} -u {user}:", f"{text} --user {user}:"])
+        told = f"{text} {draw.choice(['password', 'passphrase', 'pwd'])} {draw.choice(['is', 'was'])} "
+        key = "".join(draw.choices(letters, k=draw.randint(20, 40)))
+        found += [(before, draw.choice([made, made, word]), f"@{user}{then}" if "//" in before else then, "app/main", True),
+                  (before, draw.choice(["${PASSWORD}", "$PASS", "<password>", "****", "xxxx"]), then, "app/main", False),
+                  (told, made if any(map(str.isdigit, made)) else made + "7", then, "app/main", True),
+                  (told, word, then, "app/main", False),
+                  (f"{text} ", "".join(w.title() for w in draw.choices(words, k=draw.randint(4, 6))), then, "app/main", False),
+                  (f"{text} {draw.choice(['access key ', 'secret ', 'token '])}", key, then, "app/main", True),
+                  (f"{text} ", value(mixed, 20, 40), f" is the {draw.choice(['api key', 'token', 'secret'])}", "app/main", True),
+                  (f"{text} ", value(hexes, 32, 64), f" is the {draw.choice(['commit', 'checksum', 'build'])}", "app/main", False)]
     return found
 
 
-def fit_findings(spark: SparkSession, labelled: list[tuple[str, str, str, bool]],
+def fit_findings(spark: SparkSession, labelled: list[Finding],
                  dictionary: set[str]) -> RandomForestClassificationModel:
     """Trains the forest on labelled findings, as ``made_up_findings`` returns them."""
-    rows = [(features(before + value, len(before), len(before) + len(value), path, dictionary),
-             float(secret)) for before, value, path, secret in labelled]
+    rows = [(features(before + value + after, len(before), len(before) + len(value), path, dictionary),
+             float(secret)) for before, value, after, path, secret in labelled]
     table = spark.createDataFrame(rows, "features array<double>, label double")
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=4)
     return forest.fit(table.withColumn("features", array_to_vector("features")))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 from collections import Counter
 
 import pytest
 
+from logweave.llm import secrets
 from logweave.llm.benchmark_leaks import find_leaks, without_leaks
 from logweave.llm.languages import fit_languages, with_language
 from logweave.llm.main_text import extract_main_text, main_text
@@ -67,6 +70,31 @@ def test_main_text_within_named_elements():
     assert main_text(f"<article>{story}</article>{replies}<div class='popup'>{story * 9}</div>") == body
 
 
+def test_main_text_of_odd_pages():
+    story = "<p>" + "Words of the story go on. " * 9 + "</p>"
+    body = " ".join(["Words of the story go on."] * 9)
+    for mark in ("<![foo]>", "<![ >", "<![if !IE]>", "<![endif]>", "<!wrong>", "<![CDATA[x]]>"):
+        assert main_text(f"{mark}<div>{story}</div>{mark}").startswith(body)
+    subscribe = "<form><p>Your name and address</p><input><select><option>Weekly</select></form>"
+    assert main_text(f"<form id='aspnetForm'><div>{story}</div><div id='SIDEBAR'><p>Other things.</p></div></form>") == body
+    assert main_text(f"<div>{story}</div>{subscribe}") == body
+    started = time.perf_counter()
+    main_text("<div><header>menu</i>" * 20_000 + story)
+    assert time.perf_counter() - started < 5  # about a second; far more if it grew with the square
+
+
+def test_many_languages(spark):
+    """70 made-up languages, each with words of its own."""
+    draw = random.Random(7)
+    words = {f"l{n:02}": ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)] for n in range(70)}
+    texts = [" ".join(draw.choices(own, k=80)) for own in words.values()]
+    filters = fit_languages(documents(spark, texts, lang=[*words]), "doc_id")
+    assert len(filters.languages) == 70
+    asked = documents(spark, [" ".join(draw.choices(own, k=20)) for own in words.values()])
+    got = {r.doc_id: r.lang_pred for r in with_language(asked, filters).collect()}
+    assert [got[n] for n in range(70)] == [*words]
+
+
 def test_languages(spark):
     docs = documents(spark, [ENGLISH * 3, GERMAN * 3, ENGLISH.upper(), GERMAN[:40], "12 !", None, "", "é"],
                      lang=["en", "de", None, None, None, None, None, None])
@@ -117,6 +145,40 @@ def test_common_words_come_from_all_documents(spark):
     assert common_words(documents(spark, texts)) == rare | {"often", "same"}
 
 
+def test_only_the_most_frequent_words_are_collected(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "DICTIONARY_WORDS", 2)
+    assert common_words(documents(spark, ["once twice twice often often often often"])) == {"twice", "often"}
+    assert common_words(documents(spark, ["these five words occur once"])) == set()
+
+
+def planted_credentials(draw: random.Random) -> tuple[str, str]:
+    """A made-up sentence with a mark for the credential, and the made-up credential."""
+    letters, digits = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ", "23456789"
+    password = "".join(draw.choices(letters + digits + "!$*", k=draw.randint(7, 18))) + draw.choice(digits)
+    token = "".join(draw.choices(letters + digits, k=draw.randint(24, 48)))
+    only_letters = "".join(draw.choices(letters, k=36))
+    return draw.choice([
+        ("connect to postgres://admin:{}@db.example/main and wait", password), ("run curl -u bob:{} twice", password),
+        ("so the password is {}, they said", password), ("db_password = {}", password), ('"api_key": "{}"', token),
+        ("the access key {} works", only_letters), ("export TOKEN={}", token), ("passphrase: {}", password)])
+
+
+def test_recall_and_false_alarms(spark):
+    draw = random.Random(3)
+    story = "the quiet river carried every letter home while seven people waited near the harbour".split()
+    planted = [planted_credentials(draw) for _ in range(400)]
+    clean = ["the password is wrong", "see https://example.org:8080/path", "mail -u root", "password is required here",
+             "AbstractRequestHandlerFactoryBuilder is a class", "commit 9f8a7c6b5d4e3f2a1b0c9d8e7f6a5b4c3d2e1f0a",
+             "call getUserAccountNumberFromRequest first", "it was at http://user:${PASSWORD}@host"] * 20
+    around = lambda text: " ".join([*draw.choices(story, k=30), text, *draw.choices(story, k=30)])
+    docs = documents(spark, [around(text.format(value)) for text, value in planted] + [around(text) for text in clean])
+    done = {r.doc_id: r.text for r in redact_secrets(docs).collect()}
+    missed = [text for n, (text, value) in enumerate(planted) if value in done[n]]
+    alarms = [text for n, text in enumerate(clean, len(planted)) if REDACTED in done[n]]
+    assert len(missed) <= 0.05 * len(planted), Counter(missed)
+    assert len(alarms) <= 0.05 * len(clean), Counter(alarms)
+
+
 def test_secrets_after_credential_words(spark):
     # Made-up passwords and keys, and values that only stand for one.
     secrets = {'set password = "{}" here': "hunter2!", "pwd: {} is set": "S3cr3t.pw", "password = {}": "correcthorse",
