@@ -2,13 +2,13 @@
 
 ``STAGES`` lists the stages in order. Each takes the documents that its predecessor kept, as a table
 that was written and read again, so a failed run can go on from the last finished stage. The first
-stage numbers the rows, as a ``doc_id`` can be null or shared; the last one drops the numbers.
+stage numbers the rows, as a ``doc_id`` can be null or shared; the last one drops the numbers. Only ``doc_id``,
+``text`` and ``lang`` are needed; other columns, whatever their names, come out as they went in, but for
+``n_chars``, which follows the text. An empty table gives an empty one.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +19,14 @@ from logweave.llm.near_duplicates import near_duplicates
 from logweave.llm.secrets import redact_secrets
 from logweave.operators.materialize import checkpointed
 from logweave.session import job_dir
-from logweave.sources.files import read_table
+from logweave.sources.files import path_exists, read_table
 
-# Texts with a smaller share of known n-grams are in none of the languages.
+# Texts with a smaller share of known n-grams are in none of the languages. Shorter ones than this have too few
+# n-grams to tell and are kept.
 LEAST_LANGUAGE_SCORE = 0.2
+LEAST_JUDGED_CHARS = 20
 
-ROW = "_row"
+ROW = "corpus_pipeline_row_number"
 
 
 def with_row_numbers(docs: DataFrame) -> DataFrame:
@@ -36,16 +38,17 @@ def with_row_numbers(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops texts without letters and texts in none of the languages that ``docs`` are labelled with.
 
-    If no language can be learned from the labels, all texts with letters are kept.
+    Texts of fewer than ``LEAST_JUDGED_CHARS`` characters are kept if they have a letter. If no language can be
+    learned from the labels, all texts with letters are kept.
     """
     key = F.coalesce(F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
     filters = fit_languages(docs.select(key.alias("doc_id"), "text", "lang"), "doc_id")
-    if filters.languages:
-        readable = with_language(docs, filters).where((F.col("lang_pred") != UNKNOWN) & (
-            (F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.length("text") < 20)))
-    else:
-        readable = docs.where(F.col("text").rlike(r"\p{L}"))
-    return readable.select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
+    numbered = docs.select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
+    if not filters.languages:
+        return numbered.where(F.col("text").rlike(r"\p{L}"))
+    judged = with_language(numbered.select(F.struct("*").alias("doc"), "text"), filters)
+    return judged.where((F.col("lang_pred") != UNKNOWN) & (
+        (F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.length("text") < LEAST_JUDGED_CHARS))).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -69,8 +72,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces credentials in the texts; keeps all documents."""
-    clean = redact_secrets(with_row_numbers(docs), path="source", key=ROW)
-    return clean.withColumn("n_chars", F.length("text").cast("long"))
+    clean = redact_secrets(with_row_numbers(docs), path="source" if "source" in docs.columns else None, key=ROW)
+    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -87,12 +90,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies all stages to the ``documents`` in ``folder``."""
+def run(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Applies all stages to the ``documents`` in ``folder``.
+
+    With a ``run_id``, a later call with the same id goes on after the last stage that was finished.
+    """
     docs = read_table(spark, folder, "documents")
-    target = job_dir(spark, "corpus", folder, fresh=True)
+    target = job_dir(spark, "corpus", folder, fresh=True, run_id=run_id)
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{target}/{number}-{uuid.uuid4().hex[:8]}"
-        stage(spark, docs, folder).write.parquet(path)
+        path = f"{target}/{number}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            stage(spark, docs, folder).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
