@@ -136,6 +136,20 @@ def station_trips(visits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
                     "visits", F.size("stations").cast("long").alias("stations")))
 
 
+def station_moves(visits: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """How often users went from each station straight to each other one: ``moves``, distinct ``users``, and the
+    ``share`` of all moves that leave ``from_station``. Visits count in the order of entry, then exit."""
+    hour = F.floor(F.unix_seconds("entered") / bucket_seconds)
+    moves = (ordered_neighbours(visits.select("user", "entered", "left", "station"), ["user"],
+                                ["entered", "left", "station"], hour, ["station"])
+             .select("user", F.col("station").alias("from_station"), F.col("next.station").alias("to_station"))
+             .where("from_station != to_station"))
+    pairs = (moves.groupBy("from_station", "to_station", "user").agg(F.count("*").alias("n"))
+             .groupBy("from_station", "to_station").agg(F.sum("n").alias("moves"), F.count("*").alias("users")))
+    leaving = F.sum("moves").over(Window.partitionBy("from_station"))
+    return pairs.withColumn("share", F.col("moves") / leaving)
+
+
 def station_peak_users(visits: DataFrame) -> DataFrame:
     """The most users present at once per station and UTC day, and the first moment of it.
 
@@ -245,6 +259,10 @@ def run_station_trips(spark: SparkSession, folder: str) -> DataFrame:
     return station_trips(run_station_visits(spark, folder))
 
 
+def run_station_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return station_moves(station_visits(cell_events(_lines(spark, folder))))
+
+
 def run_station_peak_users(spark: SparkSession, folder: str) -> DataFrame:
     return station_peak_users(run_station_visits(spark, folder))
 
@@ -369,6 +387,15 @@ SELECT "user", min(entered) AS started, max("left") AS ended,
 FROM t GROUP BY "user", trip
 """
 
+STATION_MOVES_SQL = f"""
+WITH v AS ({STATION_VISITS_SQL}),
+n AS (SELECT "user", station AS from_station,
+             lead(station) OVER (PARTITION BY "user" ORDER BY entered, "left", station) AS to_station FROM v)
+SELECT from_station, to_station, CAST(count(*) AS BIGINT) AS moves, CAST(count(DISTINCT "user") AS BIGINT) AS users,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_station) AS share
+FROM n WHERE from_station <> to_station GROUP BY from_station, to_station
+"""
+
 STATION_PEAK_USERS_SQL = f"""
 WITH v AS (SELECT * FROM ({STATION_VISITS_SQL}) WHERE "left" > entered),
 d AS (SELECT station, entered, "left", CAST(unnest(generate_series(

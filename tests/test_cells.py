@@ -18,6 +18,7 @@ EXACT = [
      ["user", "station", "dwell_packed", "rank"]),
     (cells.run_station_visits, cells.STATION_VISITS_SQL,
      ["user", "station", "entered", "left", "seconds"]),
+    (cells.run_station_moves, cells.STATION_MOVES_SQL, ["from_station", "to_station", "moves", "users", "share"]),
     (cells.run_station_peak_users, cells.STATION_PEAK_USERS_SQL,
      ["station", "day", "peak_users", "peak_at"]),
     (cells.run_unpaired_station_events, cells.UNPAIRED_STATION_EVENTS_SQL,

@@ -7,12 +7,15 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from logweave.plans import words
 from logweave.sources import jdbc
 from logweave.sources.jdbc import read_jdbc, upsert_jdbc
 from logweave.streaming import ingest, search, sinks, word_counts as wc
+from logweave.streaming.runner import preview_stream
 from logweave.streaming.sources import kafka_options, line_stream, table_stream
+from logweave.streaming.topics import store_topic
 from tests.oracle import assert_same, duck
 
 EXACT = [
@@ -158,12 +161,6 @@ def test_event_time_wraps_before_midnight(spark):
     assert got == [dt.datetime(2016, 5, 1, 23, 59, 50), dt.datetime(2016, 5, 2, 0, 0, 1), None]
 
 
-def test_watermarked_counts_run(spark, sf001):
-    got = search.run_watermarked_search_counts(spark, sf001)
-    assert got.columns == ["window_start", "window_end", "term", "searches"]
-    assert got.count() > 0
-
-
 def test_messages_later_than_the_watermark_are_dropped(spark, scratch_dir):
     import datetime as dt
     day = dt.datetime(2016, 5, 2)
@@ -175,7 +172,9 @@ def test_messages_later_than_the_watermark_are_dropped(spark, scratch_dir):
             for n, (clock, term, hour, minute) in enumerate(sent)]
     feed = spark.createDataFrame(
         rows, "value binary, topic string, partition int, offset long, timestamp timestamp")
-    got = search.replay_watermarked(feed, scratch_dir, batches=3)
+    store_topic(feed.withColumn("key", F.lit(None).cast("binary")), f"{scratch_dir}/topic")
+    got = search.topic_watermarked_counts(spark, f"{scratch_dir}/topic", f"{scratch_dir}/job", 1, trigger_seconds=1)
+    assert got.columns == ["window_start", "window_end", "term", "searches"]
     assert {r.term for r in got.collect()} == {"early", "noon", "timely", "end"}
 
 
@@ -234,3 +233,12 @@ def test_window_jobs_share_their_panes(spark, sf001, scratch_dir):
     assert_same(monitored, duck(sf001), wc.WINDOW_TOTALS_SQL)
     updates = {path.split("/")[-2] for path in monitored.inputFiles()}
     assert updates == {"epoch=0"}
+
+
+def test_a_preview_shows_each_batch(spark, scratch_dir):
+    spark.createDataFrame([("made up",)], "value string").write.text(f"{scratch_dir}/in")
+    query = preview_stream(line_stream(spark, "files", path=f"{scratch_dir}/in").select("value"), mode="append", every="0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    shown = [progress for progress in query.recentProgress if progress["numInputRows"]]
+    assert len(shown) == 1 and "Console" in shown[0]["sink"]["description"]
