@@ -171,10 +171,12 @@ def _search(queries: list[Query], best: list[_Best], ids: list, table: TermTable
 
 def _hits(docs: DataFrame, queries: list[Query], table: TermTable, hits: int) -> DataFrame:
     """Each task's best documents per query: ``query`` (its number), ``doc_id`` and ``score``."""
-    shared = docs.sparkSession.sparkContext.broadcast((queries, table))
+    shared = docs.sparkSession.sparkContext.broadcast((
+        [(query.terms, query.repeats) for query in queries],
+        (table.hashes, table.weights, table.docs, table.terms)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, table = shared.value
+        queries, table = [Query(*query) for query in shared.value[0]], TermTable(*shared.value[1])
         best = [_Best(hits) for _ in queries]
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()

@@ -165,30 +165,30 @@ def one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
     return head + tail >= short.shape[1]
 
 
-class Cells:
-    """Cells of words by length and letter counts, cut by a tree over a sample."""
-
-    def __init__(self, words: list[str], share: float):
-        """``share`` is the part of all words that the sample holds."""
-        self.boxes = {}
-        by_length: dict[int, list[str]] = {}
-        for word in words:
-            by_length.setdefault(len(word), []).append(word)
-        everything = (np.zeros(2, np.uint64), ~np.zeros(2, np.uint64))
-        for length, group in by_length.items():
-            tree = build_tree(letter_bits(group), np.arange(len(group)), max(int(CELL_WORDS * share), 1), everything)
-            self.boxes[length] = [(leaf.least, leaf.most) for leaf in leaves(tree)]
-
-    def near(self, bits: np.ndarray, length: int, longer: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each cell of words with ``length + longer`` letters: its number, the rows of ``bits`` that an edit
-        could lead there, and which of them belong there themselves."""
-        for number, (least, most) in enumerate(self.boxes.get(length + longer, [(0, None)])):
-            if most is None:  # a length that the sample lacks has one cell
-                yield number, np.arange(len(bits)), np.full(len(bits), not longer)
-                continue
-            over, under = excess(bits, most), excess(least, bits)
-            rows = np.flatnonzero((over <= 1 - longer) & (under <= 1))
-            yield number, rows, (over[rows] + under[rows] == 0) & (not longer)
+# For each length of words the boxes of its cells: the bits that their words must and may have.
+Cells = dict[int, list[tuple[np.ndarray, np.ndarray]]]
+
+
+def cut_cells(words: list[str], share: float) -> Cells:
+    """Cells of words by length and letter counts, cut by a tree over a sample with this ``share`` of all words."""
+    cells, everything = {}, (np.zeros(2, np.uint64), ~np.zeros(2, np.uint64))
+    for length, rows in _by_length(words) if words else ():
+        bits = letter_bits([words[row] for row in rows])
+        tree = build_tree(bits, np.arange(len(rows)), max(int(CELL_WORDS * share), 1), everything)
+        cells[length] = [(leaf.least, leaf.most) for leaf in leaves(tree)]
+    return cells
+
+
+def near_cells(cells: Cells, bits: np.ndarray, length: int, longer: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each cell of words with ``length + longer`` letters: its number, the rows of ``bits`` that an edit could
+    lead there, and which of them belong there themselves."""
+    for number, (least, most) in enumerate(cells.get(length + longer, [(0, None)])):
+        if most is None:  # a length that the sample lacks has one cell
+            yield number, np.arange(len(bits)), np.full(len(bits), not longer)
+            continue
+        over, under = excess(bits, most), excess(least, bits)
+        rows = np.flatnonzero((over <= 1 - longer) & (under <= 1))
+        yield number, rows, (over[rows] + under[rows] == 0) & (not longer)
 
 
 def _by_length(words: list[str]) -> Iterator[tuple[int, np.ndarray]]:
@@ -258,7 +258,7 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     total = words.count()
     sample = [row.word for row in bounded_sample(words, "word", SAMPLE_WORDS).select("word").collect()]
-    cells = words.sparkSession.sparkContext.broadcast(Cells(sample, len(sample) / max(total, 1)))
+    cells = words.sparkSession.sparkContext.broadcast(cut_cells(sample, len(sample) / max(total, 1)))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -266,7 +266,7 @@ def near_words(words: DataFrame) -> DataFrame:
             for length, rows in _by_length(words) if words else ():
                 bits = letter_bits([words[row] for row in rows])
                 for longer in (0, 1):
-                    for cell, near, own in cells.value.near(bits, length, longer):
+                    for cell, near, own in near_cells(cells.value, bits, length, longer):
                         chosen = batch.take(pa.array(rows[near]))
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(np.full(len(near), length + longer), pa.int32()),
