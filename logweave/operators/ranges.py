@@ -5,9 +5,9 @@ into runs, each with the interval that wins there (largest ``lo``, then largest
 in range partitions. What a partition has to know about those before it is which of their intervals go on and
 aren't hidden by later ones, so no interval is copied, however wide it is.
 
-A row then belongs to the last run that starts at or before its number. The starts of a dictionary of ordinary
-size are sent to all tasks, which search them without moving the rows. Beyond that size the numbers to look
-up are sorted together with the starts.
+Rows find their run by a join on buckets of numbers. The buckets are as wide as the dictionary needs: there are at
+most four times as many as runs, so a wide run adds few rows. Where the runs crowd into few buckets, the numbers to
+look up are instead sorted together with the starts of the runs.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_BITS = 16          # 65,536 values per bucket, where pairs of intervals are looked for
 
-# Starts of at most this many runs are sent to all tasks (8 bytes each).
-BROADCAST_RUNS = 2_000_000
+# A dictionary of at most this many runs, up to five times as many rows by bucket, is sent to all tasks.
+BROADCAST_RUNS = 50_000
+# Rows are compared with all runs of their bucket, if no bucket has more than this many.
+BUCKET_RUNS = 1_000
 
 
 def _still_open(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,30 +121,23 @@ def interval_index(ranges: DataFrame, lo: str, hi: str, payload: Sequence[str])
 def range_lookup(df: DataFrame, point: str, index: DataFrame) -> DataFrame:
     """Left join of ``df`` to an ``interval_index``: every row of ``df`` exactly once, with the
     index's interval columns, null when no interval contains ``point`` or the point is null."""
-    if index.count() <= BROADCAST_RUNS:
-        keyed = df.withColumn("_run", _run_search(index)(F.col(point).cast("long")))
-    else:
-        keyed = df.join(_runs_of(df.select(F.col(point).cast("long").alias("at")), index)
-                        .select(F.col("at").alias(point), "_run"), point, "left").select(*df.columns, "_run")
+    size, low, high = index.agg(F.count("*"), F.min("run_lo"), F.max("run_hi")).first()
+    bits = ((high - low) // (4 * size)).bit_length() if size else 0
+    spread = index.withColumn("_bucket", F.explode(F.sequence(F.shiftright("run_lo", bits), F.shiftright("run_hi", bits))))
+    fullest = spread.groupBy("_bucket").count().agg(F.max("count")).first()[0] or 0
+    if fullest <= BUCKET_RUNS:
+        # Rows without a number are spread over many buckets and match nothing.
+        nowhere = -F.pmod(F.xxhash64(*df.columns), F.lit(1009))
+        keyed = df.withColumn("_at", F.coalesce(F.shiftright(F.col(point).cast("long"), bits), nowhere))
+        found = F.broadcast(spread) if size <= BROADCAST_RUNS else spread
+        inside = keyed[point].between(found["run_lo"], found["run_hi"])
+        return keyed.join(found, (keyed["_at"] == found["_bucket"]) & inside, "left").drop(
+            "_at", "_bucket", "run_lo", "run_hi")
+    keyed = df.join(_runs_of(df.select(F.col(point).cast("long").alias("at")), index)
+                    .select(F.col("at").alias(point), "_run"), point, "left").select(*df.columns, "_run")
     return keyed.join(index, keyed["_run"] == index["run_lo"], "left").drop("_run", "run_lo", "run_hi")
 
 
-def _run_search(index: DataFrame):
-    """A function that finds the start of the run that holds a number, by search in all starts."""
-    bounds = index.select("run_lo", "run_hi").toPandas().sort_values("run_lo")
-    shared = index.sparkSession.sparkContext.broadcast((bounds["run_lo"].to_numpy(), bounds["run_hi"].to_numpy()))
-
-    @F.arrow_udf("long")
-    def run_of(points: pa.Array) -> pa.Array:
-        starts, ends = shared.value
-        numbers = points.fill_null(0).to_numpy()
-        run = np.searchsorted(starts, numbers, "right") - 1
-        inside = (run >= 0) & (numbers <= np.append(ends, 0)[run]) & points.is_valid().to_numpy(zero_copy_only=False)
-        return pa.array(np.append(starts, 0)[run], mask=~inside)
-
-    return run_of
-
-
 def _runs_of(points: DataFrame, index: DataFrame) -> DataFrame:
     """The start of the run (``_run``) that holds each number ``at``; numbers in no run are left out.
 

@@ -75,8 +75,8 @@ def test_runs_and_lookup_equal_a_plain_search(spark, monkeypatch, partitions):
             assert next(((r.lo, r.hi, r.name) for r in runs if r.run_lo <= at <= r.run_hi), None) == best
         index = interval_index(table, "lo", "hi", ["name"])
         asked = spark.createDataFrame([(p,) for p in points], "at long").repartition(5)
-        for most in (10**6, 0):  # searched in all tasks, and sorted together with the numbers
-            monkeypatch.setattr(ranges, "BROADCAST_RUNS", most)
+        for most in (10**6, 0):  # joined by bucket, and sorted together with the numbers
+            monkeypatch.setattr(ranges, "BUCKET_RUNS", most)
             found = range_lookup(asked, "at", index)
             assert sorted(((r["at"], r.lo and (r.lo, r.hi)) for r in found.collect()), key=str) == sorted(
                 ((at, best and best[0] and best[:2]) for at, best in want), key=str)
