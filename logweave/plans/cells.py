@@ -122,18 +122,25 @@ def station_visits(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
                     (F.unix_seconds("next.event_time") - F.unix_seconds("event_time")).alias("seconds"))
 
 
-def station_trips(visits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def station_trips(visits: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
     """Chains each user's visits into trips: a visit joins the running trip if it starts at most
-    ``gap_seconds`` after the latest exit so far. Times are whole seconds, so half a second is added
-    to the gap to include its end."""
-    stay = F.unix_seconds("left") - F.unix_seconds("entered") + gap_seconds
-    session = F.session_window("entered", F.concat((stay * 1000 + 500).cast("string"), F.lit(" milliseconds")))
-    return (visits.groupBy("user", session)
-            .agg(F.min("entered").alias("started"), F.max("left").alias("ended"),
-                 F.count("*").alias("visits"), F.collect_set("station").alias("stations"))
-            .select("user", "started", "ended",
-                    (F.unix_seconds("ended") - F.unix_seconds("started")).alias("seconds"),
-                    "visits", F.size("stations").cast("long").alias("stations")))
+    ``gap_seconds`` after the latest exit so far.
+
+    Visits are chained within time buckets first, and what is left of each bucket is chained again, so a user with very
+    many visits is spread over several tasks. Times are whole seconds, so half a second is added to the gap to
+    include its end."""
+    trips = visits.select("user", F.floor(F.unix_seconds("entered") / bucket_seconds).alias("bucket"),
+                          F.col("entered").alias("started"), F.col("left").alias("ended"),
+                          F.lit(1).cast("long").alias("visits"), F.array("station").alias("stations"))
+    seconds = F.unix_seconds("ended") - F.unix_seconds("started")
+    reach = F.concat(((seconds + gap_seconds) * 1000 + 500).cast("string"), F.lit(" milliseconds"))
+    for keys in (["user", "bucket"], ["user"]):
+        trips = (trips.groupBy(*keys, F.session_window("started", reach).alias("trip"))
+                 .agg(F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("visits").alias("visits"),
+                      F.array_distinct(F.flatten(F.collect_set("stations"))).alias("stations"))
+                 .drop("trip"))
+    return trips.select("user", "started", "ended", seconds.alias("seconds"), "visits",
+                        F.size("stations").cast("long").alias("stations"))
 
 
 def station_moves(visits: DataFrame, bucket_seconds: int = 3600) -> DataFrame:

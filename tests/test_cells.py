@@ -152,3 +152,13 @@ def test_peak_users_across_midnight(spark):
         "station", "cast(day as string)", "peak_users", "cast(peak_at as string)").orderBy("day").collect()
     assert [tuple(row) for row in got] == [("a", "2016-05-01", 1, "2016-05-01 22:00:00"),
                                            ("a", "2016-05-02", 1, "2016-05-02 00:00:00")]
+
+
+def test_trips_cross_time_buckets(spark):
+    visits = spark.sql("""
+        SELECT '1' AS user, station, timestamp(entered || 'Z') AS entered, timestamp(left || 'Z') AS left FROM VALUES
+          ('A', '2016-05-01 07:50:00', '2016-05-01 11:00:00'), ('B', '2016-05-01 08:10:00', '2016-05-01 08:20:00'),
+          ('A', '2016-05-01 11:30:00', '2016-05-01 11:40:00'), ('C', '2016-05-01 12:10:01', '2016-05-01 12:20:00')
+          AS v(station, entered, left)""")
+    got = sorted((r.seconds, r.visits, r.stations) for r in cells.station_trips(visits).collect())
+    assert got == [(599, 1, 1), (230 * 60, 3, 2)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logweave.plans import words
 from logweave.sources import jdbc
 from logweave.sources.jdbc import read_jdbc, upsert_jdbc
-from logweave.streaming import ingest, search, sinks, word_counts as wc
+from logweave.streaming import ingest, search, sinks, stations, word_counts as wc
 from logweave.streaming.runner import preview_stream
 from logweave.streaming.sources import kafka_options, line_stream, table_stream
 from logweave.streaming.topics import store_topic
@@ -27,6 +27,7 @@ EXACT = [
     (ingest.run_ingest_line_feed, ingest.INGESTED_LINES_SQL, ["seq", "arrived", "day", "source", "value"]),
     (ingest.run_ingest_weblog_feed, ingest.INGESTED_MESSAGES_SQL,
      ["topic", "partition", "offset", "timestamp", "value", "text"]),
+    (stations.run_live_user_stations, stations.LAST_STATIONS_SQL, ["user", "station", "last_seen", "present"]),
 ]
 
 
@@ -242,3 +243,30 @@ def test_a_preview_shows_each_batch(spark, scratch_dir):
     query.stop()
     shown = [progress for progress in query.recentProgress if progress["numInputRows"]]
     assert len(shown) == 1 and "Console" in shown[0]["sink"]["description"]
+
+
+def test_last_stations_over_many_batches(spark, sf001, scratch_dir):
+    pending = _stage(sf001, "cell_log", scratch_dir, 5)
+    table_dir = os.path.join(scratch_dir, "cell_log.parquet")
+    for released in (pending[3:], pending[:3]):  # later lines first
+        for path in released:
+            _release(path, table_dir)
+        stream = table_stream(spark, scratch_dir, "cell_log", max_files_per_trigger=1)
+        got = stations.live_user_stations(stream, os.path.join(scratch_dir, "job"), snapshot_every=2)
+    assert_same(got, duck(sf001), stations.LAST_STATIONS_SQL)
+    names = os.listdir(os.path.join(scratch_dir, "job", "places"))
+    assert {"epoch=4", "snapshot=1", "snapshot=3"} <= set(names)
+
+
+def test_last_station_among_events_of_one_moment(spark):
+    t = "20160501120000"
+    lines = {"1": [("B", 1), ("A", 0), ("C", 1)],   # entered stations win, then the smallest
+             "2": [("A", 1), ("A", 0), ("B", 1)],   # A was left again
+             "3": [("B", 1), ("B", 0), ("A", 0)]}   # none entered
+    events = spark.createDataFrame([(u, t, s, flag == 0) for u, rows in lines.items() for s, flag in rows],
+                                   "user string, t string, station string, exited boolean")
+    events = events.select("user", F.to_timestamp("t", "yyyyMMddHHmmss").alias("last_seen"), "station", "exited")
+    apart = stations.last_places(events.where("exited")).unionAll(stations.last_places(events.where("not exited")))
+    for places in (stations.last_places(events), stations.merged_places(apart.unionAll(apart))):
+        first = {r.user: (r.stations[0].station, r.stations[0].exited) for r in places.collect()}
+        assert first == {"1": ("B", False), "2": ("B", False), "3": ("A", True)}
