@@ -6,6 +6,10 @@ often enough are compared on their full sets, and the links found are joined int
 
 Texts with the same set are treated as one from the start, however many copies there are. Candidate
 groups are split into pieces of bounded size, and every two pieces of a group meet in one task.
+
+In large groups most texts are near copies of each other, and comparing all of them would take a time
+that grows with the square. Such texts are first compared with two leaders of their group. Then the
+largest component found in a group needs no comparisons within itself, only with the rest.
 """
 
 from __future__ import annotations
@@ -107,16 +111,51 @@ def _band_keys(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", "signature").mapInArrow(keys, "doc_id long, key long, band int")
 
 
-def _in_pieces(members: DataFrame, sizes: DataFrame) -> DataFrame:
+def _with_leaders(keys: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Deals the texts of large candidate groups to tasks that each hold a leader of the group.
+
+    A group is led by two texts chosen by hash, so one that is unlike the others does little harm.
+    Groups with the same leader count as one.
+    """
+    large = keys.join(sizes.where(F.col("size") > PIECE_TEXTS), "key")
+    leaders = large.groupBy("key").agg(*[
+        F.min_by("doc_id", F.xxhash64("doc_id", F.lit(salt))).alias(f"leader_{salt}") for salt in (0, 1)])
+    led = (large.join(leaders, "key")
+           .select("doc_id", F.explode(F.array("leader_0", "leader_1")).alias("leader")).distinct())
+    pieces = led.groupBy("leader").agg(F.ceil(F.count("*") / PIECE_TEXTS).cast("int").alias("pieces"))
+    members = (led.where("doc_id != leader").join(pieces, "leader")
+               .select("doc_id", "leader", F.pmod(F.xxhash64("doc_id"), "pieces").cast("int").alias("piece")))
+    everywhere = pieces.select(F.col("leader").alias("doc_id"), "leader",
+                               F.explode(F.expr("sequence(0, pieces - 1)")).alias("piece"))
+    return members.unionByName(everywhere).select(F.xxhash64("leader", "piece").alias("task"), "doc_id")
+
+
+def _in_pieces(keys: DataFrame, sizes: DataFrame, components: DataFrame) -> DataFrame:
     """Deals the texts of each candidate group to tasks in which every two of its pieces meet.
 
-    ``task`` numbers the meeting.
+    The texts of the largest of the ``components`` (``node``, ``component``) in a large group have
+    pieces of their own, which only meet those of the other texts. ``task`` numbers the meeting.
     """
-    pieces = F.ceil(F.col("size") / PIECE_TEXTS).cast("int")
-    piece = F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int")
-    return (members.join(sizes.withColumn("pieces", pieces), "key")
-            .withColumn("piece", piece)
-            .withColumn("other", F.explode(F.expr("sequence(0, pieces - 1)")))
+    members = keys.join(sizes, "key")
+    small = members.where(F.col("size") <= PIECE_TEXTS).select(
+        "key", "doc_id", "band", F.lit(0).alias("piece"), F.lit(0).alias("last"))
+    known = (members.where(F.col("size") > PIECE_TEXTS)
+             .join(components, F.col("doc_id") == F.col("node"), "left")
+             .withColumn("component", F.coalesce("component", "doc_id")))
+    main = (known.groupBy("key", "size", "component").agg(F.count("*").alias("n"))
+            .groupBy("key", "size").agg(F.max(F.struct("n", "component")).alias("main"))
+            .where("size > main.n")
+            .select("key", F.col("main.component").alias("main"),
+                    F.ceil((F.col("size") - F.col("main.n")) / PIECE_TEXTS).cast("int").alias("others"),
+                    F.ceil(F.col("main.n") / PIECE_TEXTS).cast("int").alias("own")))
+    in_main, number = F.col("component") == F.col("main"), F.xxhash64("doc_id")
+    large = known.join(main, "key").select(
+        "key", "doc_id", "band",
+        F.when(in_main, F.col("others") + F.pmod(number, "own")).otherwise(F.pmod(number, "others"))
+        .cast("int").alias("piece"),
+        (F.col("others") + F.when(in_main, 0).otherwise(F.col("own")) - 1).alias("last"))
+    return (small.unionByName(large)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
             .withColumn("task", F.xxhash64("key", F.least("piece", "other"),
                                            F.greatest("piece", "other")))
             .select("task", "doc_id", "band", "piece"))
@@ -207,11 +246,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     sets = checkpointed(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
                         .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
     keys = _band_keys(sets)
-    sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = _in_pieces(keys, sizes).join(sets.select("doc_id", "signature"), "doc_id")
+    sizes = checkpointed(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    led = texts.join(_with_leaders(keys, sizes), "doc_id")
+    known = connected_components(_links(_by_task(led), shingle_words))
+    members = _in_pieces(keys, sizes, known).join(sets.select("doc_id", "signature"), "doc_id")
     likely = checkpointed(_likely_pairs(_by_task(members)))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(likely, "doc_id")
-    components = connected_components(_links(_by_task(texts), shingle_words))
+    links = _links(_by_task(texts.join(likely, "doc_id")), shingle_words)
+    components = connected_components(links.unionAll(known.select("node", "component")))
     found = (sets.join(components, sets["doc_id"] == components["node"], "left")
              .select(*same_set, F.coalesce("component", "doc_id").alias("component_id")))
     return (signed.drop("signature").join(found, same_set, "left")

@@ -1,13 +1,13 @@
 """Heuristic quality rules for documents, applied as a short-circuit cascade.
 
 A document is dropped by the first rule that it fails, so the order of the rules decides how much
-work is done. Cost and rejections of each rule are measured on a sample, and the rules that reject
-most per second come first. The order never changes which documents are kept.
+work is done. Cost and rejections of each rule are estimated on a sample, and the rules that reject
+most for their cost come first. A rule costs as much as it has to read, so the order is the same in
+every run. It never changes which documents are kept.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -25,10 +25,12 @@ REPEAT_WINDOW = 3
 
 
 class Rule(NamedTuple):
-    """A document fails the rule where ``fails`` is true; null counts as false."""
+    """A document fails the rule where ``fails`` is true; null counts as false. To tell, the rule reads
+    ``cost`` values or characters."""
 
     name: str
     fails: Column
+    cost: Column
 
 
 def base_measures(docs: DataFrame) -> DataFrame:
@@ -70,28 +72,28 @@ def base_measures(docs: DataFrame) -> DataFrame:
 
 def prose_rules() -> list[Rule]:
     """Rules for running prose, on ``text`` and the base measures."""
-    words = F.col("n_words")
+    words, numbers, whole_text = F.col("n_words"), F.lit(2), F.length("text")
     return [
-        Rule("many symbols", 10 * F.col("n_symbols") > words),
-        Rule("repeated lines", 10 * F.col("n_dup_lines") > 3 * F.col("n_lines")),
-        Rule("odd word length", ~F.col("word_chars").between(2 * words, 15 * words)),
-        Rule("mostly capitals", 2 * F.regexp_count("text", F.lit(r"\p{Lu}")) > F.col("word_chars")),
-        Rule("few letters", 10 * F.regexp_count("text", F.lit(r"\p{L}")) < 6 * F.col("word_chars")),
+        Rule("many symbols", 10 * F.col("n_symbols") > words, numbers),
+        Rule("repeated lines", 10 * F.col("n_dup_lines") > 3 * F.col("n_lines"), numbers),
+        Rule("odd word length", ~F.col("word_chars").between(2 * words, 15 * words), numbers),
+        Rule("mostly capitals", 2 * F.regexp_count("text", F.lit(r"\p{Lu}")) > F.col("word_chars"),
+             whole_text),
+        Rule("few letters", 10 * F.regexp_count("text", F.lit(r"\p{L}")) < 6 * F.col("word_chars"),
+             whole_text),
     ]
 
 
 def by_rejection_per_cost(docs: DataFrame, rules: Sequence[Rule], key: str,
                           rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Orders ``rules`` by rejected rows per second, measured on about ``rows`` rows of ``docs``."""
-    sample = bounded_sample(docs, key, rows).persist()
-    sample.count()
-    gains = {}
-    for rule in rules:
-        start = time.perf_counter()
-        rejected = sample.where(rule.fails).count()
-        gains[rule.name] = rejected / (time.perf_counter() - start)
-    sample.unpersist()
-    return sorted(rules, key=lambda rule: -gains[rule.name])
+    """Orders ``rules`` by rejected rows per cost, both estimated on about ``rows`` rows of ``docs``.
+
+    Rules that reject as much for their cost stay in the order given."""
+    sample = bounded_sample(docs, key, rows)
+    gains = sample.agg(*[
+        (F.count_if(rule.fails) / F.greatest(F.sum(rule.cost), F.lit(1))).alias(str(at))
+        for at, rule in enumerate(rules)]).first()
+    return [rules[at] for at in sorted(range(len(rules)), key=lambda at: -(gains[at] or 0))]
 
 
 def passes_all(rules: Sequence[Rule], failed: Column) -> Column:

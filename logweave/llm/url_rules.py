@@ -43,6 +43,7 @@ class RuleTrie:
 
     def __init__(self, rules: Iterable[Rule]):
         self.root = ({}, {})
+        self.longest_end = 0
         for rule in rules:
             labels, paths = self.root
             for label in reversed(rule.host.split(".")):
@@ -51,6 +52,7 @@ class RuleTrie:
             for segment in segments:
                 paths = paths.setdefault(segment, {})
             ends = paths.setdefault(None, {})
+            self.longest_end = max(self.longest_end, len(last))
             # One rule given twice with different verdicts blocks.
             if ends.get(last) != "block":
                 ends[last] = rule.verdict
@@ -69,9 +71,8 @@ class RuleTrie:
         for depth, paths in reversed(nodes):
             found = None
             for at, segment in enumerate(segments):
-                fits = [end for end in paths.get(None, ()) if segment.startswith(end)]
-                if fits:
-                    end = max(fits, key=len)
+                end = self._longest_start(segment, paths.get(None))
+                if end is not None:
                     found = "/".join([*segments[:at], end]), paths[None][end]
                 if segment not in paths:
                     break
@@ -80,6 +81,14 @@ class RuleTrie:
                 return ".".join(names[-depth:]) + found[0], found[1]
         return None, None
 
+    def _longest_start(self, segment: str, ends: dict[str, str] | None) -> str | None:
+        """The longest of ``ends`` that ``segment`` starts with, looked up by length."""
+        if ends:
+            for size in range(min(len(segment), self.longest_end), -1, -1):
+                if segment[:size] in ends:
+                    return segment[:size]
+        return None
+
 
 def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = "allow") -> DataFrame:
     """Adds ``host``, ``path``, the deciding ``rule`` and the ``verdict`` for each ``url``.

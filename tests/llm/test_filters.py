@@ -8,14 +8,15 @@ import time
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from logweave.llm import secrets
 from logweave.llm.benchmark_leaks import find_leaks, without_leaks
 from logweave.llm.languages import fit_languages, with_language
 from logweave.llm.main_text import extract_main_text, main_text
-from logweave.llm.quality_rules import base_measures, judge_quality
+from logweave.llm.quality_rules import Rule as QualityRule, base_measures, by_rejection_per_cost, judge_quality, prose_rules
 from logweave.llm.secrets import REDACTED, common_words, find_secrets, redact_secrets
-from logweave.llm.url_rules import CRAWL_RULES, judge_urls
+from logweave.llm.url_rules import CRAWL_RULES, Rule, RuleTrie, judge_urls
 
 ENGLISH = "the quick brown fox jumps over the lazy dog and then the other dog runs away with the bone "
 GERMAN = "der schnelle braune Fuchs springt über den faulen Hund und dann läuft der andere Hund davon "
@@ -41,6 +42,15 @@ def test_url_rules(spark):
     assert got == cases
 
 
+def test_many_url_rules_in_one_folder():
+    ends = [f"{n:x}" for n in range(3000)]
+    trie = RuleTrie([Rule("a.org", f"/p/{end}", "block") for end in ends] + [Rule("a.org", "/p/q/", "allow")])
+    for segment in ("", "zz", "ab", "abcdef", "bb7", "bb8", "q"):
+        fits = [end for end in ends if segment.startswith(end)]
+        want = (f"a.org/p/{max(fits, key=len)}", "block") if fits else (None, None)
+        assert trie.find("www.a.org", f"/p/{segment}") == want
+
+
 def test_main_text(spark):
     story = "<p>" + "Words of the <b>story</b> &amp; more. " * 9 + "</p>"
     page = ("<html><head><title>T</title><script>if (a<b) x='<p>'</script></head><body><nav><a>Home</a></nav>"
@@ -126,6 +136,16 @@ def test_quality_measures(spark):
     assert {r.doc_id for r in judge_quality(docs).where("kept").collect()} == {9}
 
 
+def test_quality_rules_in_order_of_rejection_per_cost(spark):
+    docs = documents(spark, ["abc"] * 6 + ["x"] * 3 + [None])
+    costly, cheap = F.length("text"), F.lit(1)
+    rules = [QualityRule("never", F.col("text") == "", cheap), QualityRule("six, costly", F.col("text") == "abc", costly),
+             QualityRule("three, cheap", F.col("text") == "x", cheap), QualityRule("all", F.lit(True), cheap)]
+    names = [rule.name for rule in by_rejection_per_cost(docs, rules, "doc_id")]
+    assert names == ["all", "three, cheap", "six, costly", "never"]
+    assert len(by_rejection_per_cost(base_measures(docs.where("false")), prose_rules(), "doc_id")) == 5
+
+
 def test_secrets(spark):
     # Made-up credentials and look-alikes.
     secret = "9f8a7c6b5d4e3f2a1b0c9d8e7f6a5b4c3d2e1f0a"
