@@ -14,7 +14,8 @@ from logweave.llm import secrets
 from logweave.llm.benchmark_leaks import find_leaks, without_leaks
 from logweave.llm.languages import fit_languages, with_language
 from logweave.llm.main_text import extract_main_text, main_text
-from logweave.llm.quality_rules import Rule as QualityRule, base_measures, by_rejection_per_cost, judge_quality, prose_rules
+from logweave.llm.quality_rules import (Rule as QualityRule, base_measures, by_rejection_per_cost, judge_quality,
+                                         prose_rules)
 from logweave.llm.secrets import REDACTED, common_words, find_secrets, redact_secrets
 from logweave.llm.url_rules import CRAWL_RULES, Rule, RuleTrie, judge_urls
 
