@@ -4,6 +4,7 @@ where it is random or open."""
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -167,6 +168,37 @@ def test_small_fixtures(spark):
     assert [r.id for r in ranked.orderBy("position").collect()] == [3, 2, 1]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right", "outer"])
+def test_join_by_name_in_pieces_equals_a_plain_join(spark, monkeypatch, how):
+    monkeypatch.setattr(P, "SCORES_PER_PIECE", 2)
+    people = spark.createDataFrame([(1, "a", 20, 170), (1, "a", 20, 170), (2, "a", None, 160), (3, "b", 30, 165),
+                                    (4, None, 40, 180)], "id bigint, name string, age int, height int")
+    scores = spark.createDataFrame([(i, "a", 80 + i % 3) for i in range(5)] + [(7, "c", 90), (8, None, 95), (9, None, 95)],
+                                   "id bigint, name string, score int")
+    plain = people.join(scores.withColumnRenamed("id", "score_id"), "name", how)
+    got = P.people_with_scores(people, scores, how)
+    assert sorted(map(str, got.collect())) == sorted(map(str, plain.select(got.columns).collect()))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_pairs_of_a_common_name_are_spread_and_stored_small(spark, scratch_dir, how):
+    n_people, n_scores = 1901, 2101
+    people = spark.range(0, n_people + 3, 1, 1).selectExpr(
+        "id", f"if(id < {n_people}, 'Ann', if(id = {n_people}, null, 'Bo')) AS name",
+        "cast(id % 80 AS int) AS age", "170 AS height")
+    scores = spark.range(0, n_scores + 1, 1, 1).selectExpr(
+        "id * 7 AS id", f"if(id < {n_scores}, 'Ann', null) AS name", "cast(id * 31 % 67 AS int) AS score")
+    P.people_with_scores(people, scores, how).write.parquet(f"{scratch_dir}/pairs")
+    pairs = spark.read.parquet(f"{scratch_dir}/pairs")
+    matched, n_pairs = pairs.where("score_id IS NOT NULL"), n_people * n_scores
+    assert matched.count() == matched.select("id", "score_id").distinct().count() == n_pairs
+    assert matched.where("score != score_id / 7 * 31 % 67 OR age != id % 80").count() == 0
+    assert [r.id for r in pairs.where("score_id IS NULL").orderBy("id").collect()] == \
+        ([n_people, n_people + 1, n_people + 2] if how == "left" else [])
+    assert sum(f.stat().st_size for f in Path(scratch_dir).rglob("*.parquet") if f.is_file()) < 0.5 * n_pairs
+    assert pairs.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 0.7 * n_pairs
+
+
 def test_explode_separator_cases(spark):
     df = spark.createDataFrame([(1, "a", 1, 1, "a,,b,"), (2, "b", 1, 1, ""), (3, "c", 1, 1, ",,"),
                                 (4, "d", 1, 1, None), (5, "e", 1, 1, ",x")], P.PEOPLE_SCHEMA)
