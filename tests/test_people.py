@@ -173,8 +173,8 @@ def test_join_by_name_in_pieces_equals_a_plain_join(spark, monkeypatch, how):
     monkeypatch.setattr(P, "SCORES_PER_PIECE", 2)
     people = spark.createDataFrame([(1, "a", 20, 170), (1, "a", 20, 170), (2, "a", None, 160), (3, "b", 30, 165),
                                     (4, None, 40, 180)], "id bigint, name string, age int, height int")
-    scores = spark.createDataFrame([(i, "a", 80 + i % 3) for i in range(5)] + [(7, "c", 90), (8, None, 95), (9, None, 95)],
-                                   "id bigint, name string, score int")
+    scores = spark.createDataFrame([(i, "a", 80 + i % 3) for i in range(5)]
+                                   + [(7, "c", 90), (8, None, 95), (9, None, 95)], "id bigint, name string, score int")
     plain = people.join(scores.withColumnRenamed("id", "score_id"), "name", how)
     got = P.people_with_scores(people, scores, how)
     assert sorted(map(str, got.collect())) == sorted(map(str, plain.select(got.columns).collect()))
