station_moves: find neighbouring rows with two windows, not a self-join

Symptom: station_moves shuffled about ten times the size of the log it reads, and read and parsed the log twice.
Evidence: On 24 MB of log it wrote 245 MB and read 311 MB of shuffle data in 17 exchanges and 3 sort-merge joins. ordered_neighbours joined its input with a summary of itself; the two sides needed different columns, so nearly everything below them ran twice, once per level of use.
Fix: Rows at the edge of a time bucket now find their missing neighbour in a second window over the edge rows of their group. Rows inside a bucket stay spread by bucket, so a busy user or station is still shared by many tasks. Columns are shifted one by one, so they are not shuffled a second time inside a struct.
Effect: at 1 GB of input CPU 548 -> 297 s, shuffle 2.54 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.12 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 243 -> 84 MB; at 6 GB of input CPU 2064 -> 1027 s, shuffle 15.37 -> 9.16 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 0.70 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 548 -> 322 s, shuffle 2.54 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.12 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 243 -> 84 MB.

@@ -2,17 +2,16 @@
 
 A window ``partitionBy(keys)`` sends every row of a group to one task; a user or station that
 holds a large share of a log would then be processed serially. Here each group is cut into time
-buckets: neighbours are found inside each (group, bucket) piece, and the rows at the edges of a
-piece take their missing neighbour from the last row of the previous non-empty bucket or the
-first row of the next one. That second window runs over one summary row per piece, so its size
-is bounded by the time span, not by the data volume.
+buckets: neighbours are found inside each (group, bucket) piece first. Only the first and last row of
+a piece then lack one, and find it in a second window over these edge rows of their group. There are
+at most two of them per piece, so that window is bounded by the time span, not by the data volume.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -22,24 +21,24 @@ def ordered_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     and after each row, within its group of ``keys`` ordered by the ascending ``order`` columns.
 
     ``bucket`` must be non-decreasing along ``order`` within a group (for example the hour of the
-    first order column); ``order`` must give a total order inside a group.
+    first order column); ``order`` must give a total order inside a group. Rows with a null key are
+    left out, and so are those with a null bucket, which still count as neighbours.
     """
-    keys, order, carry = list(keys), list(order), list(carry)
-    pieces = keys + ["_bucket"]
     t = df.withColumn("_bucket", bucket)
-    row = F.struct(*[F.col(c) for c in carry])
-    w = Window.partitionBy(*pieces).orderBy(*order)
-    t = (t.withColumn("_prev", F.lag(row).over(w))
-          .withColumn("_next", F.lead(row).over(w)))
-    ordered_row = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                           row.alias("_row"))
-    edges = t.groupBy(*pieces).agg(F.min(ordered_row).alias("_first"),
-                                   F.max(ordered_row).alias("_last"))
-    wb = Window.partitionBy(*keys).orderBy("_bucket")
-    edges = edges.select(*pieces,
-                         F.lag("_last._row").over(wb).alias("_before"),
-                         F.lead("_first._row").over(wb).alias("_after"))
-    return (t.join(edges, pieces)
-            .withColumn("prev", F.coalesce("_prev", "_before"))
-            .withColumn("next", F.coalesce("_next", "_after"))
-            .drop("_bucket", "_prev", "_next", "_before", "_after"))
+    for key in keys:
+        t = t.where(F.col(key).isNotNull())
+
+    def beside(side: Callable[..., Column], window: WindowSpec) -> Column:
+        # Column by column: a struct made before the window would be shuffled besides its columns.
+        return F.when(side(F.lit(True)).over(window), F.struct(*[side(c).over(window).alias(c) for c in carry]))
+
+    piece = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    t = t.withColumns({"_prev": beside(F.lag, piece), "_next": beside(F.lead, piece)})
+    inner = F.col("_prev").isNotNull() & F.col("_next").isNotNull()
+    # Inner rows need no more neighbours and stay spread by bucket; the edge rows of a group meet.
+    edges = Window.partitionBy(*keys, "_inner_bucket").orderBy(*order)
+    return (t.withColumn("_inner_bucket", F.when(inner, F.col("_bucket")))
+            .withColumns({"prev": F.coalesce("_prev", beside(F.lag, edges)),
+                          "next": F.coalesce("_next", beside(F.lead, edges))})
+            .where(bucket.isNotNull())
+            .drop("_bucket", "_inner_bucket", "_prev", "_next"))

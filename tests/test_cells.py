@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from logweave.operators.neighbours import ordered_neighbours
 from logweave.plans import cells
 from tests.oracle import assert_same, duck, rows_of_sql
 
@@ -142,6 +143,21 @@ def test_neighbours_cross_time_buckets(spark):
     assert sorted(v.seconds for v in visits.collect()) == [3 * 3600, 13 * 3600]
 
 
+def test_neighbours_of_long_pieces_and_missing_keys(spark):
+    rows = spark.sql("""SELECT * FROM VALUES ('a', 1, 'p'), ('a', 2, 'q'), ('a', 3, null), ('a', 4, 's'), ('a', 25, 't'),
+        ('b', 3, 'u'), ('b', null, 'v'), (null, 3, 'w'), (null, 4, 'x') AS v(k, at, name)""")
+    nb = ordered_neighbours(rows, ["k"], ["at"], F.floor(F.col("at") / 10), ["name"])
+    assert nb.columns == ["k", "at", "name", "prev", "next"]
+    got = {(r.k, r.at): (r.prev and tuple(r.prev), r.next and tuple(r.next)) for r in nb.collect()}
+    assert got == {("a", 1): (None, ("q",)), ("a", 2): (("p",), (None,)), ("a", 3): (("q",), ("s",)),
+                   ("a", 4): ((None,), ("t",)), ("a", 25): (("s",), None), ("b", 3): (("v",), None)}
+
+
+def test_moves_shuffle_the_log_once_per_step(spark, sf001):
+    plan = cells.run_station_moves(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_peak_users_across_midnight(spark):
     visits = spark.sql("""
         SELECT 'a' AS station, timestamp '2016-05-01 23:00:00Z' AS entered, timestamp '2016-05-03 00:00:00Z' AS left
