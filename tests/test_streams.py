@@ -227,6 +227,25 @@ def test_a_table_of_many_batches_reads_one_snapshot(spark, scratch_dir, monkeypa
     assert {path.split("/")[-2] for path in table.inputFiles()} == {"snapshot=2", *(f"epoch={n}" for n in range(3, 8))}
 
 
+def test_a_table_of_one_batch_is_read_without_a_shuffle(spark, scratch_dir):
+    schema = spark.createDataFrame([], "n bigint, word string").schema
+    write = sinks.versioned_sink(scratch_dir, ["word"], every=3)
+
+    def read():
+        table = sinks.read_latest(spark, scratch_dir, ["word"], schema)
+        assert table.columns == ["n", "word"]
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        return {r.word: r.n for r in table.collect()}, table.count(), "Exchange" in plan
+
+    assert read() == ({}, 0, True)
+    write(spark.createDataFrame([(1, "a"), (2, None), (None, "")], schema), 0)
+    assert read() == ({"a": 1, None: 2, "": None}, 3, False)
+    write(spark.createDataFrame([(4, None), (5, "b")], schema), 1)
+    assert read() == ({"a": 1, None: 4, "": None, "b": 5}, 4, True)
+    write(spark.createDataFrame([(6, "a")], schema), 2)  # a snapshot follows
+    assert read() == ({"a": 6, None: 4, "": None, "b": 5}, 4, False)
+
+
 def test_window_jobs_share_their_panes(spark, sf001, scratch_dir):
     _release(_stage(sf001, "line_feed", scratch_dir, 1)[0], os.path.join(scratch_dir, "line_feed.parquet"))
     wc.run_stream_word_counts(spark, scratch_dir, run_id="shared")
